@@ -43,6 +43,7 @@ def parse_btc(c: Column | str, require_sign: bool = False, thousands: bool = Fal
 
 
 def text_to_float(c: Column | str) -> Column:
-    """Lenient text to 32-bit float: surrounding white space ignored, NULL if not a number."""
+    """Lenient text to 32-bit float: surrounding white space (Unicode spaces such as a
+    scraped non-breaking space included) ignored, NULL if not a number."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast("float")
+    return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "").try_cast("float")

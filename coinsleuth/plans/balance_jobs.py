@@ -69,3 +69,15 @@ def reported_address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rep.join(snap, "address", "left")
             .select("address", F.col("as_of").isNotNull().alias("has_snapshot"),
                     btc.alias("balance_btc"), "as_of", "n_reports"))
+
+
+# DuckDB statement of the latest snapshot per address, over the captured tables by name.
+LATEST_BALANCE_SQL = r"""
+SELECT address, s.final_balance, s.total_received, s.total_sent, s.landed_at AS as_of, snapshots
+FROM (SELECT address,
+             arg_max({'final_balance': final_balance, 'total_received': total_received,
+                      'total_sent': total_sent, 'landed_at': landed_at},
+                     (landed_at, final_balance, total_received, coalesce(total_sent, -1))) AS s,
+             count(*) AS snapshots
+      FROM balance_files GROUP BY address)
+"""

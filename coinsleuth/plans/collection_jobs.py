@@ -202,3 +202,31 @@ def land(landing: str, pages1: DataFrame, pages2: DataFrame, ledger_rows: DataFr
 
 def _cut(df: DataFrame) -> DataFrame:
     return C._cut(df)
+
+
+# DuckDB statements of the request jobs, over the captured tables by name.
+BUILD_REQUESTS_SQL = r"""
+SELECT f.feed, s.key, f.url_prefix || s.key || coalesce(f.url_suffix, '') AS url,
+       CASE WHEN f.landing_suffix IS NOT NULL THEN s.key || f.landing_suffix END AS landing_name
+FROM (SELECT DISTINCT address AS key FROM seed_list WHERE address IS NOT NULL AND address <> '') s
+JOIN feed_catalog f ON f.key_kind = 'address'
+"""
+
+EXPAND_TRANSACTIONS_SQL = r"""
+SELECT f.feed, h.hash, f.url_prefix || h.hash || coalesce(f.url_suffix, '') AS url,
+       CASE WHEN f.landing_suffix IS NOT NULL THEN h.hash || f.landing_suffix END AS landing_name
+FROM (SELECT DISTINCT "transaction" AS hash FROM ledger_lines
+      WHERE "transaction" IS NOT NULL AND "transaction" <> ''
+        AND (date IS NULL OR date <> 'Element')) h
+JOIN feed_catalog f ON f.key_kind = 'hash'
+"""
+
+RESOLVE_RESPONSES_SQL = r"""
+WITH req AS (
+  SELECT f.feed, s.key, f.url_prefix || s.key || coalesce(f.url_suffix, '') AS url
+  FROM (SELECT DISTINCT address AS key FROM seed_list
+        WHERE address IS NOT NULL AND address <> '') s
+  JOIN feed_catalog f ON f.key_kind = 'address')
+SELECT req.feed, req.key, req.url, r.status, r.body, r.next_url, r.status = 200 AS ok
+FROM req LEFT JOIN web_responses r ON r.url = req.url
+"""

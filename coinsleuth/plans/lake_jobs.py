@@ -267,3 +267,87 @@ def refresh_lake_second_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+
+
+# DuckDB statements of the raw and cleaned tables, over the captured tables by name.
+BRONZE_BALANCES_SQL = r"""
+SELECT *, DATE '2024-07-01' AS data_carga FROM balance_files WHERE landed_at < TIMESTAMP '2024-07-01'
+UNION ALL
+SELECT *, DATE '2025-01-22' AS data_carga FROM balance_files
+"""
+
+BRONZE_LEDGER_SQL = r"""
+WITH day1 AS (SELECT * FROM ledger_lines WHERE landed_at < TIMESTAMP '2024-07-01')
+SELECT *, DATE '2024-07-01' AS data_carga FROM day1
+UNION ALL
+SELECT *, DATE '2025-01-22' AS data_carga FROM ledger_lines
+WHERE "transaction" IS NOT NULL
+  AND "transaction" NOT IN (SELECT "transaction" FROM day1 WHERE "transaction" IS NOT NULL)
+"""
+
+BRONZE_TRANSACTIONS_SQL = r"""
+WITH day1 AS (SELECT * FROM tx_documents WHERE landed_at < TIMESTAMP '2024-07-01')
+SELECT *, DATE '2024-07-01' AS data_carga FROM day1
+UNION ALL
+SELECT *, DATE '2025-01-22' AS data_carga FROM tx_documents
+WHERE hash IS NOT NULL AND hash NOT IN (SELECT hash FROM day1 WHERE hash IS NOT NULL)
+"""
+
+BRONZE_REPORTS_SQL = r"""
+WITH day1 AS (SELECT * FROM abuse_reports WHERE landed_at < TIMESTAMP '2024-07-01')
+SELECT *, DATE '2024-07-01' AS data_carga FROM day1
+UNION ALL
+SELECT *, DATE '2025-01-22' AS data_carga FROM abuse_reports
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM day1 WHERE id IS NOT NULL)
+"""
+
+SILVER_BALANCES_SQL = r"""
+SELECT address AS endereco, CAST(final_balance / 1e8 AS FLOAT) AS saldo_atual,
+       CAST(total_received / 1e8 AS FLOAT) AS total_recebido,
+       CAST(total_sent / 1e8 AS FLOAT) AS total_enviado, DATE '2025-01-22' AS data_carga
+FROM balance_files
+"""
+
+SILVER_REPORTS_SQL = r"""
+SELECT id AS id_fraud_report, e.address AS endereco_fraude, e.chain AS moeda,
+       e.domain AS dominio, checked AS checado, createdAt AS data_report,
+       scamCategory AS categoria, trusted AS validado, DATE '2025-01-22' AS data_carga
+FROM (SELECT *, unnest(addresses) AS e FROM abuse_reports)
+"""
+
+SILVER_TRANSACTIONS_SQL = r"""
+SELECT CAST(fee / 1e8 AS FLOAT) AS fee, block_height, block_index,
+       CAST(double_spend AS FLOAT) AS double_spend, hash AS id_transacao, lock_time, relayed_by,
+       TRY_CAST(size AS INTEGER) AS tamanho, time, tx_index AS tx_index_transacao,
+       TRY_CAST(ver AS INTEGER) AS versao, TRY_CAST(vin_sz AS INTEGER) AS nr_enderecos_in,
+       TRY_CAST(vout_sz AS INTEGER) AS nr_enderecos_out, weight, DATE '2025-01-22' AS data_carga
+FROM tx_documents
+"""
+
+SILVER_INPUTS_SQL = r"""
+SELECT hash AS id_transacao, i.prev_out.spent AS spent, i.prev_out.addr AS endereco_input,
+       CAST(i.prev_out.value / 1e8 AS FLOAT) AS valor_input,
+       i.prev_out.tx_index AS tx_index_transacao_anterior,
+       i.prev_out.spending_outpoints[1].tx_index AS tx_index_transacao,
+       DATE '2025-01-22' AS data_carga
+FROM (SELECT hash, unnest(inputs) AS i FROM tx_documents)
+"""
+
+SILVER_OUTPUTS_SQL = r"""
+SELECT hash AS id_transacao, o.spent AS spent, o.addr AS endereco_out,
+       CAST(o.value / 1e8 AS FLOAT) AS valor_out, o.tx_index AS tx_index_transacao,
+       o.spending_outpoints[1].tx_index AS tx_index_transacao_posterior,
+       DATE '2025-01-22' AS data_carga
+FROM (SELECT hash, unnest(out) AS o FROM tx_documents)
+"""
+
+SILVER_LEDGER_SQL = r"""
+SELECT try_strptime(date, '%Y-%m-%d %H:%M:%S') AS dh_transacao,
+       CAST(try_strptime(date, '%Y-%m-%d %H:%M:%S') AS DATE) AS dt_transacao,
+       "transaction" AS id_transacao, address AS endereco_transacao,
+       CASE WHEN starts_with(received_sent, '+') THEN 'Recebida'
+            WHEN starts_with(received_sent, '-') THEN 'Enviada' END AS tipo_transacao,
+       TRY_CAST(trim(received_sent) AS FLOAT) AS valor_transacao,
+       TRY_CAST(trim(balance) AS FLOAT) AS saldo, DATE '2025-01-22' AS data_carga
+FROM ledger_lines WHERE date <> 'Element'
+"""

@@ -367,3 +367,107 @@ def distinct_counterparties_approx(spark: SparkSession, data_dir: str) -> DataFr
                     .cast("bigint").alias("approx_counterparties")))
 
 
+
+
+# DuckDB statements of what the transaction jobs return, over the captured tables by name.
+ONE_PER_HASH_SQL = r"""
+d AS (SELECT * FROM tx_documents WHERE hash IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY hash ORDER BY landed_at, tx_index) = 1)
+"""
+
+FEE_STATISTICS_SQL = "WITH " + ONE_PER_HASH_SQL + r"""
+SELECT CAST(to_timestamp(time) AS DATE) AS day, count(*) AS transactions,
+       sum(fee) / 1e8 AS total_fee_btc, avg(fee / size) AS avg_fee_rate,
+       min(fee / size) AS min_fee_rate, max(fee / size) AS max_fee_rate
+FROM d WHERE fee IS NOT NULL AND size IS NOT NULL AND time IS NOT NULL
+GROUP BY CAST(to_timestamp(time) AS DATE)
+"""
+
+FEE_CONSISTENCY_SQL = "WITH " + ONE_PER_HASH_SQL + r"""
+SELECT hash, fee,
+       coalesce(list_sum(list_transform(inputs, lambda i: i.prev_out.value)), 0)
+       - coalesce(list_sum(list_transform(out, lambda o: o.value)), 0) AS implied_fee
+FROM d
+WHERE fee IS NOT NULL
+  AND NOT list_bool_or(list_transform(inputs, lambda i: i.prev_out IS NULL OR i.prev_out.value IS NULL))
+  AND NOT list_bool_or(list_transform(out, lambda o: o.value IS NULL))
+  AND fee <> coalesce(list_sum(list_transform(inputs, lambda i: i.prev_out.value)), 0)
+             - coalesce(list_sum(list_transform(out, lambda o: o.value)), 0)
+"""
+
+BLOCK_SUMMARY_SQL = "WITH " + ONE_PER_HASH_SQL + r"""
+SELECT block_height, count(*) AS transactions, sum(fee) / 1e8 AS total_fee_btc,
+       sum(coalesce(list_sum(list_transform(out, lambda o: coalesce(o.value, 0))), 0)) / 1e8
+         AS total_out_btc,
+       min(time) AS first_time, max(time) AS last_time
+FROM d WHERE block_height IS NOT NULL GROUP BY block_height
+"""
+
+UTXO_SET_SQL = r"""
+WITH outs AS (
+  SELECT tx_index, pos - 1 AS position, out[pos].addr AS addr, out[pos].value AS value,
+         coalesce(len(out[pos].spending_outpoints), 0) > 0 AS has_spender
+  FROM (SELECT tx_index, out, generate_subscripts(out, 1) AS pos FROM tx_documents
+        WHERE tx_index IS NOT NULL)),
+refs AS (
+  SELECT DISTINCT i.prev_out.tx_index AS tx_index, i.prev_out.addr AS addr, i.prev_out.value AS value
+  FROM (SELECT unnest(inputs) AS i FROM tx_documents) WHERE i.prev_out.tx_index IS NOT NULL),
+grouped AS (
+  SELECT tx_index, position, first(addr) FILTER (WHERE addr IS NOT NULL) AS addr,
+         first(value) FILTER (WHERE value IS NOT NULL) AS value
+  FROM outs GROUP BY tx_index, position HAVING NOT bool_or(has_spender))
+SELECT g.tx_index, g.position, g.addr AS address, g.value / 1e8 AS value_btc
+FROM grouped g ANTI JOIN refs r
+  ON g.tx_index = r.tx_index AND g.addr = r.addr AND g.value = r.value
+"""
+
+ROUND_AMOUNT_SQL = "WITH " + ONE_PER_HASH_SQL + r"""
+SELECT hash, position, address, value / 1e8 AS value_btc FROM (
+  SELECT hash, pos - 1 AS position, out[pos].addr AS address, out[pos].value AS value
+  FROM (SELECT hash, out, generate_subscripts(out, 1) AS pos FROM d))
+WHERE value > 0 AND value % 1000000 = 0
+"""
+
+FAN_SQL = "WITH " + ONE_PER_HASH_SQL + r"""
+SELECT hash,
+       CASE WHEN len(inputs) >= 20 AND len(out) >= 20 THEN 'both'
+            WHEN len(inputs) >= 20 THEN 'fan_in' ELSE 'fan_out' END AS kind,
+       CAST(len(inputs) AS INTEGER) AS n_in, CAST(len(out) AS INTEGER) AS n_out,
+       len(list_distinct(list_filter(list_transform(out, lambda o: o.addr), lambda a: a IS NOT NULL)))
+         AS distinct_output_addresses
+FROM d WHERE len(inputs) >= 20 OR len(out) >= 20
+"""
+
+TOP_RECEIVING_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
+o AS (SELECT unnest(out) AS e FROM d),
+per AS (SELECT e.addr AS address, sum(coalesce(e.value, 0)) AS received, count(*) AS outputs
+        FROM o WHERE e.addr IS NOT NULL GROUP BY e.addr)
+SELECT CAST(row_number() OVER (ORDER BY received DESC, address) AS INTEGER) AS rank, address,
+       received / 1e8 AS received_btc, outputs
+FROM per ORDER BY received DESC, address LIMIT 100
+"""
+
+UNLOADED_FUNDING_SQL = r"""
+WITH refs AS (
+  SELECT DISTINCT hash, pos, inputs[pos].prev_out.tx_index AS tx_index,
+         inputs[pos].prev_out.value AS value
+  FROM (SELECT hash, inputs, generate_subscripts(inputs, 1) AS pos FROM tx_documents
+        WHERE hash IS NOT NULL)
+  WHERE inputs[pos].prev_out.tx_index IS NOT NULL)
+SELECT tx_index, count(DISTINCT hash) AS referencing_transactions, sum(value) / 1e8 AS total_btc
+FROM refs WHERE tx_index NOT IN (SELECT tx_index FROM tx_documents WHERE tx_index IS NOT NULL)
+GROUP BY tx_index
+"""
+
+COUNTERPARTY_FLOWS_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
+i AS (SELECT hash, e.prev_out.addr AS addr, sum(coalesce(e.prev_out.value, 0)) AS in_value
+      FROM (SELECT hash, unnest(inputs) AS e FROM d) GROUP BY hash, e.prev_out.addr),
+o AS (SELECT hash, e.addr AS addr, sum(coalesce(e.value, 0)) AS out_value
+      FROM (SELECT hash, unnest(out) AS e FROM d) GROUP BY hash, e.addr),
+t AS (SELECT hash, sum(in_value) AS total_in FROM i GROUP BY hash)
+SELECT i.addr AS from_address, o.addr AS to_address,
+       sum(i.in_value * o.out_value / t.total_in) / 1e8 AS amount_btc, count(*) AS tx_count
+FROM i JOIN t USING (hash) JOIN o USING (hash)
+WHERE t.total_in > 0 AND i.addr IS NOT NULL AND o.addr IS NOT NULL AND i.addr <> o.addr
+GROUP BY i.addr, o.addr
+"""
