@@ -61,15 +61,18 @@ def input_addresses(inputs_col: str = "inputs") -> Column:
 
 def total_out(out_col: str = "out") -> Column:
     """Summed output value in satoshi (NULL values count 0)."""
-    return F.aggregate(F.col(out_col), F.lit(0).cast("bigint"),
-                       lambda acc, o: acc + F.coalesce(o.getField("value"), F.lit(0)))
+    return F.coalesce(F.aggregate(F.col(out_col), F.lit(0).cast("bigint"),
+                                  lambda acc, o: acc + F.coalesce(o.getField("value"), F.lit(0))),
+                      F.lit(0).cast("bigint"))
 
 
 def total_in(inputs_col: str = "inputs") -> Column:
     """Summed input value in satoshi (NULL values count 0)."""
-    return F.aggregate(F.col(inputs_col), F.lit(0).cast("bigint"),
-                       lambda acc, i: acc + F.coalesce(i.getField("prev_out").getField("value"),
-                                                       F.lit(0)))
+    return F.coalesce(
+        F.aggregate(F.col(inputs_col), F.lit(0).cast("bigint"),
+                    lambda acc, i: acc + F.coalesce(i.getField("prev_out").getField("value"),
+                                                    F.lit(0))),
+        F.lit(0).cast("bigint"))
 
 
 def side_totals(ins: DataFrame, outs: DataFrame):

@@ -8,11 +8,15 @@ relations go through the transaction as an intermediate node.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinsleuth.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 def _cut(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -110,7 +114,7 @@ def bipartite_hops(sources: DataFrame, member_in: DataFrame, member_out: DataFra
 
 
 def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
-             max_iter: int = 100, tol: float = 1e-7) -> DataFrame:
+             max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """PageRank over the value-weighted payment graph, computed through transactions.
 
     The weight of a -> b is sum over transactions of in_a * out_b / T (a != b). Since it
@@ -131,9 +135,12 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
                  .join(weight, "addr", "left")
                  .withColumn("W", F.coalesce("W", F.lit(0.0))))
     n = nodes.count()
-    inx = _cut(inx.select("hash", "addr", "frac", "self_out"))
-    outs = _cut(out_by)
-    rank = _cut(nodes.select("addr", "W", F.lit(1.0 / n).alias("r")))
+    # Link tables are partitioned once on the keys they are joined on every iteration,
+    # so each iteration shuffles only the small per-transaction and per-address results.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inx = _cut(inx.select("hash", "addr", "frac", "self_out").repartition(parts, "addr"))
+    outs = _cut(out_by.repartition(parts, "hash"))
+    rank = _cut(nodes.select("addr", "W", F.lit(1.0 / n).alias("r")).repartition(parts, "addr"))
     dangling = rank.where(F.col("W") <= 0).agg(F.sum("r")).first()[0] or 0.0
     for i in range(max_iter):
         active = rank.where(F.col("W") > 0).select("addr", (F.col("r") / F.col("W")).alias("q"))
@@ -154,6 +161,7 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
         stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
                         F.sum(F.when(F.col("W") <= 0, F.col("r"))).alias("dangling")).first()
         rank = new.select("addr", "W", "r")
+        log.info("pagerank iteration %d: L1 change %s", i, stats["delta"])
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
@@ -169,8 +177,10 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000) -
     so the work per round is the size of the moving frontier. On a DAG the loop ends
     after as many rounds as the longest tainted path.
     """
-    links = edges.select(F.col("tx_index").alias("child"), F.col("prev_tx_index").alias("parent"),
-                         "w")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = _cut(edges.select(F.col("tx_index").alias("child"),
+                              F.col("prev_tx_index").alias("parent"), "w")
+                 .repartition(parts, "parent"))
     first = _cut(base.where(F.col("b") != 0).select("tx_index", F.col("b").alias("d")))
     steps = [first]
     delta = first
@@ -184,6 +194,7 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000) -
             break
         steps.append(step)
         delta = step
+    log.info("taint propagation finished after %d rounds", len(steps))
     union = steps[0]
     for s in steps[1:]:
         union = union.unionByName(s)

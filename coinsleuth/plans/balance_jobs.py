@@ -23,7 +23,9 @@ def latest_balance_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_snapshot_per_time(df: DataFrame) -> DataFrame:
     """One snapshot per (address, landed_at); differing same-time rows go to the larger balance."""
-    rank = F.struct("final_balance", "total_received", "total_sent")
+    lowest = F.lit(-(2 ** 63)).cast("bigint")
+    rank = F.struct(*[F.coalesce(c, lowest) for c in ("final_balance", "total_received",
+                                                      "total_sent")])
     return (df.groupBy("address", "landed_at")
             .agg(F.max_by(F.struct("final_balance", "total_received", "total_sent"), rank)
                  .alias("s"))
@@ -77,7 +79,9 @@ SELECT address, s.final_balance, s.total_received, s.total_sent, s.landed_at AS
 FROM (SELECT address,
              arg_max({'final_balance': final_balance, 'total_received': total_received,
                       'total_sent': total_sent, 'landed_at': landed_at},
-                     (landed_at, final_balance, total_received, coalesce(total_sent, -1))) AS s,
+                     (landed_at, coalesce(final_balance, -9223372036854775808),
+                      coalesce(total_received, -9223372036854775808),
+                      coalesce(total_sent, -9223372036854775808))) AS s,
              count(*) AS snapshots
       FROM balance_files GROUP BY address)
 """

@@ -312,7 +312,8 @@ def flows(d: DataFrame) -> DataFrame:
     b = out_by.where(F.col("addr").isNotNull()).withColumnRenamed("addr", "to_address")
     return (a.join(b, "hash").where(F.col("addr") != F.col("to_address"))
             .select("hash", F.col("addr").alias("from_address"), "to_address",
-                    (F.col("in_value") * F.col("out_value") / F.col("total_in")).alias("share")))
+                    (F.col("in_value").cast("double") * F.col("out_value") / F.col("total_in"))
+                    .alias("share")))
 
 
 def counterparty_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +467,8 @@ o AS (SELECT hash, e.addr AS addr, sum(coalesce(e.value, 0)) AS out_value
       FROM (SELECT hash, unnest(out) AS e FROM d) GROUP BY hash, e.addr),
 t AS (SELECT hash, sum(in_value) AS total_in FROM i GROUP BY hash)
 SELECT i.addr AS from_address, o.addr AS to_address,
-       sum(i.in_value * o.out_value / t.total_in) / 1e8 AS amount_btc, count(*) AS tx_count
+       sum(CAST(i.in_value AS DOUBLE) * o.out_value / t.total_in) / 1e8 AS amount_btc,
+       count(*) AS tx_count
 FROM i JOIN t USING (hash) JOIN o USING (hash)
 WHERE t.total_in > 0 AND i.addr IS NOT NULL AND o.addr IS NOT NULL AND i.addr <> o.addr
 GROUP BY i.addr, o.addr
