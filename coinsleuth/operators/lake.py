@@ -63,11 +63,22 @@ def merge_new_dates(src: DataFrame, dst: DataFrame) -> DataFrame:
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def keyed(keys: Sequence[str], guard: bool = True) -> Merge:
+class KeyedMerge:
+    """An insert-only merge on key columns; the table it feeds is bucketed on them."""
+
+    def __init__(self, keys: Sequence[str], guard: bool):
+        self.keys = list(keys)
+        self.guard = guard
+
+    def __call__(self, src: DataFrame, dst: DataFrame) -> DataFrame:
+        if self.guard:
+            return merge_new_keys(src, dst, self.keys)
+        return merge_new_parents(src, dst, self.keys)
+
+
+def keyed(keys: Sequence[str], guard: bool = True) -> KeyedMerge:
     """A merge on ``keys``: with ``guard`` NULL keys are refused, else they always enter."""
-    if guard:
-        return lambda src, dst: merge_new_keys(src, dst, keys)
-    return lambda src, dst: merge_new_parents(src, dst, keys)
+    return KeyedMerge(keys, guard)
 
 
 def by_load_date() -> Merge:
@@ -79,17 +90,27 @@ def append_all() -> Merge | None:
     return None
 
 
+BUCKETS_CONF = "spark.coinsleuth.lake.buckets"
+DEFAULT_BUCKETS = 16
+
+
 class Lake:
     """Raw and cleaned tables under one root folder.
 
     ``prefix`` is prepended to the namespace names so several lakes can share a
-    catalog (one per run, or per environment).
+    catalog (one per run, or per environment). Keyed tables are bucketed on their
+    merge key (``spark.coinsleuth.lake.buckets`` buckets, 16 unless set): a merge then
+    scans the target's key column bucket by bucket and shuffles only the increment,
+    however large the table has grown. Size the bucket count so one bucket of one
+    load-date partition stays within a few hundred MB.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "",
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -113,21 +134,29 @@ class Lake:
         """Read a whole table by catalog name."""
         return self.spark.table(self.name(layer, table))
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Append to an external table partitioned by load date; creates it when absent."""
+    def append(self, df: DataFrame, layer: str, table: str,
+               bucket_keys: Sequence[str] | None = None) -> None:
+        """Append to an external table partitioned by load date; creates it when absent.
+
+        With ``bucket_keys`` the rows are hash-partitioned on the keys first, so each
+        task writes one file per bucket.
+        """
         self.ensure_database(layer)
-        (df.write.format("parquet").mode("append")
-         .partitionBy(LOAD_DATE)
-         .option("path", self.path(layer, table))
-         .saveAsTable(self.name(layer, table)))
+        if bucket_keys:
+            df = df.repartition(self.buckets, *bucket_keys)
+        w = df.write.format("parquet").mode("append").partitionBy(LOAD_DATE)
+        if bucket_keys:
+            w = w.bucketBy(self.buckets, *bucket_keys).sortBy(*bucket_keys)
+        w.option("path", self.path(layer, table)).saveAsTable(self.name(layer, table))
 
     def create_or_merge(self, df: DataFrame, layer: str, table: str,
                         merge: Merge | None) -> None:
         """Write everything when the table is new; otherwise append what ``merge`` lets in."""
+        keys = getattr(merge, "keys", None)
         if merge is None or not self.exists(layer, table):
-            self.append(df, layer, table)
+            self.append(df, layer, table, keys)
             return
-        self.append(merge(df, self.scan(layer, table)), layer, table)
+        self.append(merge(df, self.scan(layer, table)), layer, table, keys)
 
     def count(self, layer: str, table: str) -> int:
         return self.scan(layer, table).count() if self.exists(layer, table) else 0
