@@ -85,3 +85,41 @@ FROM (SELECT address,
              count(*) AS snapshots
       FROM balance_files GROUP BY address)
 """
+
+BALANCE_INTERVALS_SQL = r"""
+WITH snaps AS (
+  SELECT address, landed_at, final_balance FROM balance_files
+  QUALIFY row_number() OVER (PARTITION BY address, landed_at
+                             ORDER BY coalesce(final_balance, -9223372036854775808) DESC,
+                                      coalesce(total_received, -9223372036854775808) DESC,
+                                      coalesce(total_sent, -9223372036854775808) DESC) = 1),
+marked AS (
+  SELECT *, lag(final_balance) OVER (PARTITION BY address ORDER BY landed_at) AS prev,
+         row_number() OVER (PARTITION BY address ORDER BY landed_at) AS pos
+  FROM snaps),
+starts AS (SELECT address, landed_at, final_balance FROM marked
+           WHERE pos = 1 OR prev IS DISTINCT FROM final_balance)
+SELECT address, final_balance, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY address ORDER BY landed_at) AS valid_to,
+       lead(landed_at) OVER (PARTITION BY address ORDER BY landed_at) IS NULL AS is_current
+FROM starts
+"""
+
+REPORTED_BALANCES_SQL = r"""
+WITH entries AS (
+  SELECT id, trim(e.address) AS address
+  FROM (SELECT id, unnest(addresses) AS e FROM abuse_reports)
+  WHERE upper(e.chain) = 'BTC' AND e.address IS NOT NULL),
+rep AS (SELECT address, count(DISTINCT id) AS n_reports FROM entries GROUP BY address),
+snap AS (
+  SELECT address, s.final_balance AS final_balance, s.landed_at AS as_of
+  FROM (SELECT address,
+               arg_max({'final_balance': final_balance, 'landed_at': landed_at},
+                       (landed_at, coalesce(final_balance, -9223372036854775808),
+                        coalesce(total_received, -9223372036854775808),
+                        coalesce(total_sent, -9223372036854775808))) AS s
+        FROM balance_files GROUP BY address))
+SELECT r.address, s.as_of IS NOT NULL AS has_snapshot,
+       CAST(s.final_balance / 100000000 AS DECIMAL(20,8)) AS balance_btc, s.as_of, r.n_reports
+FROM rep r LEFT JOIN snap s USING (address)
+"""

@@ -136,7 +136,7 @@ def stale_spent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     all_docs = documents(spark, data_dir)
     outs = (outputs(all_docs.where(F.col("hash").isNotNull()), extra=["landed_at"])
             .where(F.col("spent").eqNullSafe(F.lit(False)) | ~F.col("has_spender")))
-    spenders = (spend_references(all_docs)
+    spenders = (spend_references(all_docs).where(F.col("spender_tx_index").isNotNull())
                 .groupBy("prev_tx_index", "addr", "value")
                 .agg(F.min("spender_tx_index").alias("spender_tx_index")))
     return (outs.join(spenders, (outs.out_tx_index == spenders.prev_tx_index)
@@ -473,3 +473,107 @@ FROM i JOIN t USING (hash) JOIN o USING (hash)
 WHERE t.total_in > 0 AND i.addr IS NOT NULL AND o.addr IS NOT NULL AND i.addr <> o.addr
 GROUP BY i.addr, o.addr
 """
+
+REPORTED_SQL = r"""
+rep AS (
+  SELECT DISTINCT trim(e.address) AS address
+  FROM (SELECT unnest(addresses) AS e FROM abuse_reports)
+  WHERE upper(e.chain) = 'BTC' AND e.address IS NOT NULL)
+"""
+
+DOUBLE_SPEND_SQL = "WITH " + ONE_PER_HASH_SQL + r"""
+SELECT hash, tx_index, time,
+       list_sort(list_distinct(list_filter(list_transform(inputs, lambda i: i.prev_out.addr),
+                                           lambda a: a IS NOT NULL))) AS input_addresses,
+       coalesce(list_sum(list_transform(out, lambda o: coalesce(o.value, 0))), 0) / 1e8
+         AS total_out_btc
+FROM d WHERE hash IN (SELECT hash FROM tx_documents WHERE double_spend)
+"""
+
+ADDRESS_UTXO_SQL = r"""
+WITH outs AS (
+  SELECT tx_index, pos - 1 AS position, out[pos].addr AS addr, out[pos].value AS value,
+         coalesce(len(out[pos].spending_outpoints), 0) > 0 AS has_spender
+  FROM (SELECT tx_index, out, generate_subscripts(out, 1) AS pos FROM tx_documents
+        WHERE tx_index IS NOT NULL)),
+refs AS (
+  SELECT DISTINCT i.prev_out.tx_index AS tx_index, i.prev_out.addr AS addr, i.prev_out.value AS value
+  FROM (SELECT unnest(inputs) AS i FROM tx_documents) WHERE i.prev_out.tx_index IS NOT NULL),
+grouped AS (
+  SELECT tx_index, position, first(addr) FILTER (WHERE addr IS NOT NULL) AS addr,
+         first(value) FILTER (WHERE value IS NOT NULL) AS value
+  FROM outs GROUP BY tx_index, position HAVING NOT bool_or(has_spender)),
+u AS (SELECT g.* FROM grouped g ANTI JOIN refs r
+      ON g.tx_index = r.tx_index AND g.addr = r.addr AND g.value = r.value)
+SELECT addr AS address, count(*) AS utxo_count, sum(value) / 1e8 AS balance_btc
+FROM u WHERE addr IS NOT NULL GROUP BY addr
+"""
+
+STALE_SPENT_SQL = r"""
+WITH outs AS (
+  SELECT hash, landed_at, pos - 1 AS position, out[pos].tx_index AS out_tx_index,
+         out[pos].addr AS addr, out[pos].value AS value
+  FROM (SELECT hash, landed_at, out, generate_subscripts(out, 1) AS pos FROM tx_documents
+        WHERE hash IS NOT NULL)
+  WHERE out[pos].spent IS NOT DISTINCT FROM false
+     OR coalesce(len(out[pos].spending_outpoints), 0) = 0),
+spenders AS (
+  SELECT i.prev_out.tx_index AS prev_tx_index, i.prev_out.addr AS addr,
+         i.prev_out.value AS value, min(tx_index) AS spender_tx_index
+  FROM (SELECT tx_index, unnest(inputs) AS i FROM tx_documents WHERE tx_index IS NOT NULL)
+  WHERE i.prev_out.tx_index IS NOT NULL
+  GROUP BY i.prev_out.tx_index, i.prev_out.addr, i.prev_out.value)
+SELECT o.hash, o.position, o.landed_at, s.spender_tx_index
+FROM outs o JOIN spenders s
+  ON o.out_tx_index = s.prev_tx_index AND o.addr = s.addr AND o.value = s.value
+"""
+
+FIRST_FUNDING_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
+per AS (
+  SELECT e.addr AS addr, hash, tx_index, time, sum(coalesce(e.value, 0)) AS amount
+  FROM (SELECT hash, tx_index, time, unnest(out) AS e FROM d WHERE time IS NOT NULL)
+  WHERE e.addr IS NOT NULL GROUP BY e.addr, hash, tx_index, time),
+first AS (SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY addr ORDER BY time, tx_index) = 1)
+SELECT f.addr AS address, f.tx_index AS funding_tx_index, f.time AS funding_time,
+       f.amount / 1e8 AS amount_btc,
+       list_sort(list_distinct(list_filter(list_transform(d.inputs, lambda i: i.prev_out.addr),
+                                           lambda a: a IS NOT NULL))) AS funders
+FROM first f JOIN d USING (hash)
+"""
+
+PAYMENTS_TO_REPORTED_SQL = "WITH " + ONE_PER_HASH_SQL + "," + REPORTED_SQL + r""",
+paid AS (
+  SELECT hash, e.addr AS address, time, sum(e.value) AS value
+  FROM (SELECT hash, time, unnest(out) AS e FROM d)
+  WHERE e.addr IN (SELECT address FROM rep) GROUP BY hash, e.addr, time),
+ins AS (
+  SELECT DISTINCT hash, i.prev_out.addr AS addr
+  FROM (SELECT hash, unnest(inputs) AS i FROM d) WHERE i.prev_out.addr IS NOT NULL),
+payer AS (
+  SELECT hash,
+         list_sort(list(addr) FILTER (WHERE addr NOT IN (SELECT address FROM rep))) AS payers,
+         bool_and(addr IN (SELECT address FROM rep)) AS self_transfer
+  FROM ins GROUP BY hash)
+SELECT p.hash, p.address, p.value / 1e8 AS amount_btc, p.time,
+       coalesce(y.payers, []) AS payers, coalesce(y.self_transfer, false) AS self_transfer
+FROM paid p LEFT JOIN payer y USING (hash)
+"""
+
+EXPOSURE_SQL = "WITH " + ONE_PER_HASH_SQL + "," + REPORTED_SQL + r""",
+i AS (SELECT hash, e.prev_out.addr AS addr, sum(coalesce(e.prev_out.value, 0)) AS in_value
+      FROM (SELECT hash, unnest(inputs) AS e FROM d) GROUP BY hash, e.prev_out.addr),
+o AS (SELECT hash, e.addr AS addr, sum(coalesce(e.value, 0)) AS out_value
+      FROM (SELECT hash, unnest(out) AS e FROM d) GROUP BY hash, e.addr),
+t AS (SELECT hash, sum(in_value) AS total_in FROM i GROUP BY hash),
+to_rep AS (SELECT * FROM o WHERE addr IN (SELECT address FROM rep)),
+paid AS (SELECT hash, sum(out_value) AS paid FROM to_rep GROUP BY hash),
+exposed AS (
+  SELECT i.addr, i.hash, i.in_value / t.total_in * paid.paid AS amount
+  FROM i JOIN t USING (hash) JOIN paid USING (hash)
+  WHERE t.total_in > 0 AND i.addr IS NOT NULL AND i.addr NOT IN (SELECT address FROM rep))
+SELECT e.addr AS address, sum(e.amount) / 1e8 AS exposure_btc,
+       count(DISTINCT e.hash) AS n_transactions,
+       (SELECT count(DISTINCT r.addr) FROM exposed x JOIN to_rep r USING (hash)
+        WHERE x.addr = e.addr) AS n_reported_counterparties
+FROM exposed e GROUP BY e.addr
+"""
