@@ -64,13 +64,21 @@ def fee_rate_quantiles_approx(spark: SparkSession, data_dir: str,
 
 
 def fee_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions whose stated fee differs from inputs minus outputs."""
-    d = docs(spark, data_dir, ["fee", "inputs", "out"])
+    """Transactions whose stated fee differs from inputs minus outputs.
+
+    Sums are computed per captured copy before the one-copy-per-hash shuffle, so only
+    scalars move, never the nested arrays.
+    """
     bad_input = F.exists("inputs", lambda i: i.getField("prev_out").isNull()
                          | i.getField("prev_out").getField("value").isNull())
     bad_output = F.exists("out", lambda o: o.getField("value").isNull())
-    return (d.where(F.col("fee").isNotNull() & ~bad_input & ~bad_output)
-            .select("hash", "fee", (total_in() - total_out()).alias("implied_fee"))
+    per_copy = documents(spark, data_dir).select(
+        "hash", "tx_index", "landed_at", "fee",
+        (total_in() - total_out()).alias("implied_fee"),
+        (F.col("inputs").isNull() | F.col("out").isNull() | bad_input | bad_output).alias("bad"))
+    d = one_per_hash(per_copy, ["fee", "implied_fee", "bad"])
+    return (d.where(F.col("fee").isNotNull() & ~F.col("bad"))
+            .select("hash", "fee", "implied_fee")
             .where(F.col("fee") != F.col("implied_fee")))
 
 
@@ -79,22 +87,27 @@ def double_spend_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     all_docs = documents(spark, data_dir)
     flagged = (all_docs.where(F.col("double_spend") == F.lit(True))
                .select("hash").distinct())
-    first = one_per_hash(all_docs, ["tx_index", "time", "inputs", "out"])
-    return (first.join(flagged, "hash", "left_semi")
-            .select("hash", "tx_index", "time", input_addresses().alias("input_addresses"),
-                    satoshi_to_btc_double(total_out()).alias("total_out_btc")))
+    per_copy = all_docs.join(flagged, "hash", "left_semi").select(
+        "hash", "tx_index", "landed_at", "time", input_addresses().alias("input_addresses"),
+        total_out().alias("out_value"))
+    first = one_per_hash(per_copy, ["time", "input_addresses", "out_value"])
+    return first.select("hash", "tx_index", "time", "input_addresses",
+                        satoshi_to_btc_double("out_value").alias("total_out_btc"))
 
 
 def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per block: transactions, total fee and output value, first and last time."""
-    d = docs(spark, data_dir, ["block_height", "fee", "time", "out"]).where(
+    per_copy = documents(spark, data_dir).select(
+        "hash", "tx_index", "landed_at", "block_height", "fee", "time",
+        total_out().alias("out_value"))
+    d = one_per_hash(per_copy, ["block_height", "fee", "time", "out_value"]).where(
         F.col("block_height").isNotNull())
-    return (d.withColumn("out_value", total_out()).groupBy("block_height").agg(
+    return d.groupBy("block_height").agg(
         F.count(F.lit(1)).alias("transactions"),
         satoshi_to_btc_double(F.sum("fee")).alias("total_fee_btc"),
         satoshi_to_btc_double(F.sum("out_value")).alias("total_out_btc"),
         F.min("time").alias("first_time"),
-        F.max("time").alias("last_time")))
+        F.max("time").alias("last_time"))
 
 
 def spend_references(all_docs: DataFrame) -> DataFrame:
@@ -208,15 +221,17 @@ FAN = 20
 
 def fan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidations (20+ inputs) and payout fans (20+ outputs)."""
-    d = docs(spark, data_dir, ["inputs", "out"])
-    n_in, n_out = F.size("inputs"), F.size("out")
+    addrs = F.array_distinct(F.filter(F.col("out.addr"), lambda a: a.isNotNull()))
+    per_copy = documents(spark, data_dir).select(
+        "hash", "tx_index", "landed_at", F.size("inputs").cast("int").alias("n_in"),
+        F.size("out").cast("int").alias("n_out"),
+        F.size(addrs).cast("bigint").alias("distinct_output_addresses"))
+    d = one_per_hash(per_copy, ["n_in", "n_out", "distinct_output_addresses"])
+    n_in, n_out = F.col("n_in"), F.col("n_out")
     kind = (F.when((n_in >= FAN) & (n_out >= FAN), "both").when(n_in >= FAN, "fan_in")
             .otherwise("fan_out"))
-    addrs = F.array_distinct(F.filter(F.col("out.addr"), lambda a: a.isNotNull()))
     return (d.where((n_in >= FAN) | (n_out >= FAN))
-            .select("hash", kind.alias("kind"), n_in.cast("int").alias("n_in"),
-                    n_out.cast("int").alias("n_out"),
-                    F.size(addrs).cast("bigint").alias("distinct_output_addresses")))
+            .select("hash", kind.alias("kind"), "n_in", "n_out", "distinct_output_addresses"))
 
 
 def top_receiving_addresses(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -389,9 +404,10 @@ SELECT hash, fee,
        coalesce(list_sum(list_transform(inputs, lambda i: i.prev_out.value)), 0)
        - coalesce(list_sum(list_transform(out, lambda o: o.value)), 0) AS implied_fee
 FROM d
-WHERE fee IS NOT NULL
-  AND NOT list_bool_or(list_transform(inputs, lambda i: i.prev_out IS NULL OR i.prev_out.value IS NULL))
-  AND NOT list_bool_or(list_transform(out, lambda o: o.value IS NULL))
+WHERE fee IS NOT NULL AND inputs IS NOT NULL AND out IS NOT NULL
+  AND NOT coalesce(list_bool_or(list_transform(inputs, lambda i: i.prev_out IS NULL
+                                                              OR i.prev_out.value IS NULL)), false)
+  AND NOT coalesce(list_bool_or(list_transform(out, lambda o: o.value IS NULL)), false)
   AND fee <> coalesce(list_sum(list_transform(inputs, lambda i: i.prev_out.value)), 0)
              - coalesce(list_sum(list_transform(out, lambda o: o.value)), 0)
 """
