@@ -120,6 +120,6 @@ snap AS (
                         coalesce(total_sent, -9223372036854775808))) AS s
         FROM balance_files GROUP BY address))
 SELECT r.address, s.as_of IS NOT NULL AS has_snapshot,
-       CAST(s.final_balance / 100000000 AS DECIMAL(20,8)) AS balance_btc, s.as_of, r.n_reports
+       CAST(s.final_balance * 0.00000001 AS DECIMAL(20,8)) AS balance_btc, s.as_of, r.n_reports
 FROM rep r LEFT JOIN snap s USING (address)
 """

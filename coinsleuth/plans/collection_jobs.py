@@ -230,3 +230,28 @@ WITH req AS (
 SELECT req.feed, req.key, req.url, r.status, r.body, r.next_url, r.status = 200 AS ok
 FROM req LEFT JOIN web_responses r ON r.url = req.url
 """
+
+FOLLOW_PAGINATION_SQL = r"""
+WITH RECURSIVE starts AS (
+  SELECT url FROM web_responses
+  WHERE url NOT IN (SELECT next_url FROM web_responses WHERE next_url IS NOT NULL)),
+walk(start_url, page_no, url, next_url, seen) AS (
+  SELECT r.url, 1, r.url, r.next_url, [r.url] FROM web_responses r JOIN starts s USING (url)
+  UNION ALL
+  SELECT w.start_url, w.page_no + 1, r.url, r.next_url, list_append(w.seen, r.url)
+  FROM walk w JOIN web_responses r ON r.url = w.next_url
+  WHERE w.page_no < 100 AND NOT list_contains(w.seen, r.url))
+SELECT w.start_url, CAST(w.page_no AS INTEGER) AS page_no, w.url, r.status, r.body
+FROM walk w JOIN web_responses r USING (url)
+"""
+
+RESPONSE_STATUS_SQL = r"""
+WITH m AS (
+  SELECT r.url, arg_max(f.feed, length(f.url_prefix)) AS feed
+  FROM web_responses r JOIN feed_catalog f ON starts_with(r.url, f.url_prefix)
+  GROUP BY r.url)
+SELECT m.feed, r.status, count(*) AS responses,
+       CAST(coalesce(sum(octet_length(encode(r.body))), 0) AS BIGINT) AS body_bytes
+FROM web_responses r LEFT JOIN m USING (url)
+GROUP BY m.feed, r.status
+"""

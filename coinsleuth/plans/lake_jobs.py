@@ -351,3 +351,46 @@ SELECT try_strptime(date, '%Y-%m-%d %H:%M:%S') AS dh_transacao,
        TRY_CAST(trim(balance) AS FLOAT) AS saldo, DATE '2025-01-22' AS data_carga
 FROM ledger_lines WHERE date <> 'Element'
 """
+
+SILVER_BALANCES_EXACT_SQL = r"""
+SELECT address AS endereco, CAST(final_balance * 0.00000001 AS DECIMAL(20,8)) AS saldo_atual,
+       CAST(total_received * 0.00000001 AS DECIMAL(20,8)) AS total_recebido,
+       CAST(total_sent * 0.00000001 AS DECIMAL(20,8)) AS total_enviado,
+       DATE '2025-01-22' AS data_carga
+FROM balance_files
+"""
+
+BRONZE_LEDGER_BY_ADDRESS_KEY_SQL = r"""
+WITH day1 AS (SELECT * FROM ledger_lines WHERE landed_at < TIMESTAMP '2024-07-01')
+SELECT *, DATE '2024-07-01' AS data_carga FROM day1
+UNION ALL
+SELECT l.*, DATE '2025-01-22' AS data_carga FROM ledger_lines l
+WHERE l."transaction" IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM day1 d WHERE d."transaction" = l."transaction"
+                                        AND d.address = l.address)
+"""
+
+REPLAY_KEYED_LOAD_SQL = r"""
+SELECT 'addressbalance' AS table_name, count(*) AS rows_first, count(*) AS rows_added
+FROM balance_files
+UNION ALL SELECT 'addresfraudreport', count(*), 0 FROM abuse_reports
+UNION ALL SELECT 'transactionbyaddress', count(*), 0 FROM ledger_lines
+UNION ALL SELECT 'transactiondetail', count(*), 0 FROM tx_documents
+"""
+
+REFRESH_LAKE_SQL = r"""
+SELECT 'bronze' AS layer, 'addressbalance' AS table_name, count(*) AS row_count FROM balance_files
+UNION ALL SELECT 'bronze', 'addresfraudreport', count(*) FROM abuse_reports
+UNION ALL SELECT 'bronze', 'transactionbyaddress', count(*) FROM ledger_lines
+UNION ALL SELECT 'bronze', 'transactiondetail', count(*) FROM tx_documents
+UNION ALL SELECT 'silver', 'addressbalance', count(*) FROM balance_files
+UNION ALL SELECT 'silver', 'addresfraudreport', count(*)
+          FROM (SELECT unnest(addresses) FROM abuse_reports)
+UNION ALL SELECT 'silver', 'transactionbyaddress', count(*) FROM ledger_lines
+          WHERE date <> 'Element'
+UNION ALL SELECT 'silver', 'transactiondetail', count(*) FROM tx_documents
+UNION ALL SELECT 'silver', 'transactiondetailinput', count(*)
+          FROM (SELECT unnest(inputs) FROM tx_documents)
+UNION ALL SELECT 'silver', 'transactiondetailoutput', count(*)
+          FROM (SELECT unnest(out) FROM tx_documents)
+"""
