@@ -41,3 +41,17 @@ def hll_count(c: Column | str, lg_k: int = 14) -> Column:
     """Approximate distinct count: exact for small groups (coupon mode), about 1% error beyond."""
     c = F.col(c) if isinstance(c, str) else c
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def cast_lenient(c: Column | str, type_: str) -> Column:
+    """Cast that yields NULL instead of failing on text that is not a number, on a value
+    that does not fit the narrower type, or under ANSI mode."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.try_cast(type_)
+
+
+def landing_name(key: Column | str, suffix: Column | str) -> Column:
+    """Landing file name of a request: key followed by the feed's suffix (NULL suffix: NULL)."""
+    key = F.col(key) if isinstance(key, str) else key
+    suffix = F.col(suffix) if isinstance(suffix, str) else suffix
+    return F.when(suffix.isNotNull(), F.concat(key, suffix))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinsleuth.functions.common import landing_name
 from coinsleuth.operators.graph import _cut
 
 # Common named character references in scraped pages, with their replacement text.
@@ -63,8 +64,7 @@ def build_requests(keys: DataFrame, feeds: DataFrame, key_kind: str | None = Non
     if key_kind is not None:
         keys = keys.withColumn("key_kind", F.lit(key_kind))
     url = F.concat(F.col("url_prefix"), F.col("key"), F.coalesce(F.col("url_suffix"), F.lit("")))
-    landing = F.when(F.col("landing_suffix").isNotNull(),
-                     F.concat(F.col("key"), F.col("landing_suffix")))
+    landing = landing_name("key", "landing_suffix")
     return (keys.join(F.broadcast(feeds), "key_kind")
             .select("feed", "key", url.alias("url"), landing.alias("landing_name"), "format"))
 
