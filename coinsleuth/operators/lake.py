@@ -91,7 +91,7 @@ def append_all() -> Merge | None:
 
 
 BUCKETS_CONF = "spark.coinsleuth.lake.buckets"
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 
 
 class Lake:
@@ -99,7 +99,7 @@ class Lake:
 
     ``prefix`` is prepended to the namespace names so several lakes can share a
     catalog (one per run, or per environment). Keyed tables are bucketed on their
-    merge key (``spark.coinsleuth.lake.buckets`` buckets, 16 unless set): a merge then
+    merge key (``spark.coinsleuth.lake.buckets`` buckets, 8 unless set; 0 turns it off): a merge then
     scans the target's key column bucket by bucket and shuffles only the increment,
     however large the table has grown. Size the bucket count so one bucket of one
     load-date partition stays within a few hundred MB.
@@ -110,7 +110,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+        self.buckets = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS))) \
+            if buckets is None else buckets
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -142,6 +143,8 @@ class Lake:
         task writes one file per bucket.
         """
         self.ensure_database(layer)
+        if self.buckets <= 0:
+            bucket_keys = None
         if bucket_keys:
             df = df.repartition(self.buckets, *bucket_keys)
         w = df.write.format("parquet").mode("append").partitionBy(LOAD_DATE)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from coinsleuth.functions.addresses import reported_addresses
 from coinsleuth.functions.amounts import satoshi_to_btc_double
-from coinsleuth.functions.common import hll_count
 from coinsleuth.operators.documents import (
     input_addresses, inputs, one_per_hash, outputs, side_totals, total_in, total_out)
 from coinsleuth.operators.lake import Lake

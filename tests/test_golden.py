@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from coinsleuth import schemas
 from coinsleuth.operators import collect as C
