@@ -592,3 +592,48 @@ SELECT e.addr AS address, sum(e.amount) / 1e8 AS exposure_btc,
         WHERE x.addr = e.addr) AS n_reported_counterparties
 FROM exposed e GROUP BY e.addr
 """
+
+
+def scam_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly inflow of each reported address: BTC received, payments and distinct payers.
+
+    One document per hash; a payment is a transaction with an output to the address,
+    and its payers are the transaction's input addresses that are not reported
+    themselves. Payer pairs are built only against reported outputs, a handful per
+    transaction.
+    """
+    d = docs(spark, data_dir, ["time", "inputs", "out"]).where(F.col("time").isNotNull())
+    rep = reported(spark, data_dir).withColumnRenamed("address", "addr")
+    month = F.date_format(F.timestamp_seconds("time"), "yyyy-MM")
+    paid = (outputs(d, extra=["time"]).join(rep, "addr")
+            .groupBy("hash", "addr", month.alias("month"))
+            .agg(F.sum(F.coalesce("value", F.lit(0))).alias("value")))
+    payers = (inputs(d.join(paid.select("hash").distinct(), "hash", "left_semi"))
+              .where(F.col("addr").isNotNull()).join(rep, "addr", "left_anti")
+              .select("hash", F.col("addr").alias("payer")).distinct())
+    per_month = paid.groupBy("addr", "month").agg(
+        satoshi_to_btc_double(F.sum("value")).alias("received_btc"),
+        F.count(F.lit(1)).alias("payments"))
+    distinct_payers = (paid.select("hash", "addr", "month").join(payers, "hash")
+                       .groupBy("addr", "month")
+                       .agg(F.count_distinct("payer").alias("payers")))
+    return (per_month.join(distinct_payers, ["addr", "month"], "left")
+            .select(F.col("addr").alias("address"), "month", "received_btc", "payments",
+                    F.coalesce("payers", F.lit(0)).cast("bigint").alias("payers")))
+
+
+SCAM_REVENUE_SQL = "WITH " + ONE_PER_HASH_SQL + "," + REPORTED_SQL + r""",
+paid AS (
+  SELECT hash, e.addr AS addr, strftime(to_timestamp(time), '%Y-%m') AS month,
+         sum(coalesce(e.value, 0)) AS value
+  FROM (SELECT hash, time, unnest(out) AS e FROM d WHERE time IS NOT NULL)
+  WHERE e.addr IN (SELECT address FROM rep) GROUP BY hash, e.addr, month),
+payers AS (
+  SELECT DISTINCT hash, i.prev_out.addr AS payer
+  FROM (SELECT hash, unnest(inputs) AS i FROM d)
+  WHERE i.prev_out.addr IS NOT NULL AND i.prev_out.addr NOT IN (SELECT address FROM rep))
+SELECT p.addr AS address, p.month, sum(p.value) / 1e8 AS received_btc, count(*) AS payments,
+       (SELECT count(DISTINCT y.payer) FROM paid q JOIN payers y USING (hash)
+        WHERE q.addr = p.addr AND q.month = p.month) AS payers
+FROM paid p GROUP BY p.addr, p.month
+"""
