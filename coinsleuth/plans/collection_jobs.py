@@ -96,15 +96,14 @@ def lookup_transaction(spark: SparkSession, data_dir: str, tx_hash: str | None =
 
     Without ``tx_hash`` the job looks up the hash of the smallest captured document url.
     """
-    cat = feeds(spark, data_dir).where(F.col("feed") == "tx").select("url_prefix", "url_suffix")
+    # The catalogue is a fixed handful of rows; its document prefix is one string.
+    feed = feeds(spark, data_dir).where(F.col("feed") == "tx").first()
+    prefix, suffix = feed["url_prefix"], feed["url_suffix"] or ""
     resp = responses(spark, data_dir)
     if tx_hash is None:
-        target = (resp.crossJoin(F.broadcast(cat))
-                  .where(F.col("url").startswith(F.col("url_prefix")))
-                  .agg(F.min("url").alias("url")))
+        target = resp.where(F.col("url").startswith(prefix)).agg(F.min("url").alias("url"))
     else:
-        target = cat.select(F.concat("url_prefix", F.lit(tx_hash),
-                                     F.coalesce("url_suffix", F.lit(""))).alias("url"))
+        target = spark.createDataFrame([(prefix + tx_hash + suffix,)], "url string")
     hit = resp.join(target, "url").withColumn("doc", parse_transaction(F.col("body")))
     record = hit.select("doc.*", "status")
     write_json_feed(record.where(F.col("status") == 200).drop("status"),

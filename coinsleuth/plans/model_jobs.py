@@ -146,16 +146,16 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.log1p(F.coalesce(F.try_divide(F.col("fee").cast("double"), F.col("size")),
                            F.lit(0.0))).alias("log_fee_rate"),
         F.log1p(F.coalesce(F.col("size"), F.lit(0)).cast("double")).alias("log_size"))
+    # Three sketch quantiles per feature: a bounded handful of numbers for the driver.
     stats = f.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c)
-                    for c in ANOMALY_FEATURES])
+                    for c in ANOMALY_FEATURES]).first()
     z = None
     for c in ANOMALY_FEATURES:
-        q = F.col(f"s.{c}")
-        scale = F.greatest(q[2] - q[0], F.lit(1e-6))
-        term = F.abs(F.col(c) - q[1]) / scale
+        q1, median, q3 = stats[c] if stats[c] else (0.0, 0.0, 0.0)
+        scale = max((q3 or 0.0) - (q1 or 0.0), 1e-6)
+        term = F.abs(F.col(c) - F.lit(median or 0.0)) / F.lit(scale)
         z = term if z is None else z + term
-    raw = f.crossJoin(F.broadcast(stats.select(F.struct(*ANOMALY_FEATURES).alias("s"))))
-    return raw.select("hash", (z / (F.lit(1.0) + z)).alias("score"))
+    return f.select("hash", (z / (F.lit(1.0) + z)).alias("score"))
 
 
 def scam_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,22 +116,34 @@ def ledger_totals(spark: SparkSession, source: str, out: str, checkpoint: str) -
 def daily_volume(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Daily movement windows by event time; a late line updates its day's window.
 
-    No watermark is set, because no line may be dropped for lateness: day windows
-    stay open (one state row per day).
+    Two streaming queries share the landing folder: one deduplicates lines and keeps
+    per-day totals, the other deduplicates (day, address) pairs and counts them, so no
+    state row ever holds a day's whole address set. No watermark is set, because no
+    line may be dropped for lateness.
     """
-    lines = valid_stream_lines(read_stream(spark, source, schemas.LEDGER))
-    days = (lines.dropDuplicates(["address", "transaction", "date", "received_sent"])
-            .groupBy(F.window("ts", "1 day").alias("w")).agg(
-                F.count(F.lit(1)).alias("movements"),
-                F.size(F.collect_set("address")).cast("bigint").alias("addresses"),
-                sum_decimal(F.when(F.col("amount") > 0, F.col("amount"))).alias("received_btc"),
-                sum_decimal(F.when(F.col("amount") < 0, -F.col("amount"))).alias("sent_btc"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "movements", "addresses",
-                    "received_btc", "sent_btc"))
-    q = (days.writeStream.outputMode("update").foreachBatch(_versioned_sink(out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return _latest(spark, out, ["day"], ["movements", "addresses", "received_btc", "sent_btc"])
+    def lines():
+        return valid_stream_lines(read_stream(spark, source, schemas.LEDGER))
+
+    day = F.window("ts", "1 day").alias("w")
+    totals = (lines().dropDuplicates(["address", "transaction", "date", "received_sent"])
+              .groupBy(day).agg(
+                  F.count(F.lit(1)).alias("movements"),
+                  sum_decimal(F.when(F.col("amount") > 0, F.col("amount"))).alias("received_btc"),
+                  sum_decimal(F.when(F.col("amount") < 0, -F.col("amount"))).alias("sent_btc"))
+              .select(F.to_date(F.col("w.start")).alias("day"), "movements", "received_btc",
+                      "sent_btc"))
+    addresses = (lines().withColumn("day", F.to_date("ts"))
+                 .dropDuplicates(["day", "address"])
+                 .groupBy("day").agg(F.count(F.lit(1)).alias("addresses")))
+    for df, name in ((totals, "totals"), (addresses, "addresses")):
+        q = (df.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{out}/{name}"))
+             .option("checkpointLocation", f"{checkpoint}/{name}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    t = _latest(spark, f"{out}/totals", ["day"], ["movements", "received_btc", "sent_btc"])
+    a = _latest(spark, f"{out}/addresses", ["day"], ["addresses"])
+    return t.join(a, "day", "left").select("day", "movements", "addresses", "received_btc",
+                                           "sent_btc")
 
 
 def dedupe_transactions(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
