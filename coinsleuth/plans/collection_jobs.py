@@ -152,7 +152,7 @@ def collect_round(req: DataFrame, resp: DataFrame) -> tuple[DataFrame, DataFrame
                                           "landing_name"), "start_url")
 
 
-def collect_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_addresses(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Two collection rounds from the seed list to landing files, with a summary per request.
 
     Round 1 fetches each seed's ledger, balance and reports; round 2 fetches the
@@ -160,7 +160,7 @@ def collect_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     Ledger and transaction-page rows land as quoted CSV, JSON bodies as JSON records,
     one landing set per feed.
     """
-    landing = run_dir(spark, "collect_addresses")
+    landing = landing or run_dir(spark, "collect_addresses")
     cat, resp = feeds(spark, data_dir), responses(spark, data_dir)
     req1 = C.build_requests(seed_keys(spark, data_dir), cat.where(F.col("feed").isin(*ROUND1_FEEDS)),
                             "address")
@@ -180,8 +180,8 @@ def collect_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def land(landing: str, pages1: DataFrame, pages2: DataFrame, ledger_rows: DataFrame) -> None:
     """Write the landing sets: CSV for tables, JSON records for documents."""
     write_quoted_csv(ledger_rows.select("date", F.col("amount").alias("received/sent"), "balance",
-                                        "transaction", F.col("key").alias("address"),
-                                        "landing_name"), f"{landing}/ledger")
+                                        "transaction", F.col("key").alias("address")),
+                     f"{landing}/ledger")
     bal = pages1.where(F.col("feed") == "balance").select(
         F.from_json("body", BALANCE_BODY).alias("d"), "landing_name").select("d.*", "landing_name")
     write_json_feed(bal, f"{landing}/balance")
