@@ -146,7 +146,7 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.log1p(F.coalesce(F.try_divide(F.col("fee").cast("double"), F.col("size")),
                            F.lit(0.0))).alias("log_fee_rate"),
         F.log1p(F.coalesce(F.col("size"), F.lit(0)).cast("double")).alias("log_size"))
-    # Three sketch quantiles per feature: a bounded handful of numbers for the driver.
+    # Three sketch quantiles per feature: a bounded handful of numbers on the Spark driver.
     stats = f.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c)
                     for c in ANOMALY_FEATURES]).first()
     z = None
