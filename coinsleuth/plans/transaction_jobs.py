@@ -637,3 +637,16 @@ SELECT p.addr AS address, p.month, sum(p.value) / 1e8 AS received_btc, count(*)
         WHERE q.addr = p.addr AND q.month = p.month) AS payers
 FROM paid p GROUP BY p.addr, p.month
 """
+
+HOLDING_TIMES_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
+times AS (SELECT tx_index AS spender, min(time) AS spender_time FROM d
+          WHERE tx_index IS NOT NULL AND time IS NOT NULL GROUP BY tx_index),
+held AS (
+  SELECT e.addr AS addr, t.spender_time - x.time AS hold
+  FROM (SELECT time, unnest(out) AS e FROM d WHERE time IS NOT NULL) x
+  JOIN times t ON t.spender = x.e.spending_outpoints[1].tx_index
+  WHERE x.e.addr IS NOT NULL)
+SELECT addr AS address, count(*) AS spent_outputs, quantile_disc(hold, 0.5) AS median_hold_s,
+       min(hold) AS min_hold_s, max(hold) AS max_hold_s
+FROM held GROUP BY addr
+"""
