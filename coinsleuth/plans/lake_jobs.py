@@ -394,3 +394,78 @@ UNION ALL SELECT 'silver', 'transactiondetailinput', count(*)
 UNION ALL SELECT 'silver', 'transactiondetailoutput', count(*)
           FROM (SELECT unnest(out) FROM tx_documents)
 """
+
+SILVER_LEDGER_ROW_KEYS_SQL = r"""
+WITH raw1 AS (SELECT * FROM ledger_lines WHERE landed_at < TIMESTAMP '2024-10-01'),
+raw AS (
+  SELECT * FROM raw1
+  UNION ALL
+  SELECT l.* FROM ledger_lines l
+  WHERE l."transaction" IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM raw1 r WHERE r."transaction" = l."transaction"
+                                           AND r.address = l.address)),
+clean1 AS (
+  SELECT "transaction" AS id_transacao, address AS endereco_transacao,
+         try_strptime(date, '%Y-%m-%d %H:%M:%S') AS dh_transacao,
+         CASE WHEN starts_with(received_sent, '+') THEN 'Recebida'
+              WHEN starts_with(received_sent, '-') THEN 'Enviada' END AS tipo_transacao,
+         TRY_CAST(trim(received_sent) AS FLOAT) AS valor_transacao,
+         TRY_CAST(trim(balance) AS FLOAT) AS saldo, DATE '2025-01-22' AS data_carga
+  FROM raw1 WHERE date <> 'Element'),
+clean2 AS (
+  SELECT "transaction" AS id_transacao, address AS endereco_transacao,
+         try_strptime(date, '%Y-%m-%d %H:%M:%S') AS dh_transacao,
+         CASE WHEN starts_with(received_sent, '+') THEN 'Recebida'
+              WHEN starts_with(received_sent, '-') THEN 'Enviada' END AS tipo_transacao,
+         TRY_CAST(trim(received_sent) AS FLOAT) AS valor_transacao,
+         TRY_CAST(trim(balance) AS FLOAT) AS saldo, DATE '2025-01-22' AS data_carga
+  FROM raw WHERE date <> 'Element')
+SELECT * FROM clean1
+UNION ALL
+SELECT * FROM clean2 c
+WHERE NOT EXISTS (SELECT 1 FROM clean1 s WHERE s.id_transacao = c.id_transacao
+                    AND s.endereco_transacao = c.endereco_transacao
+                    AND s.dh_transacao = c.dh_transacao)
+"""
+
+REFRESH_SECOND_DAY_SQL = r"""
+WITH b1 AS (SELECT * FROM balance_files WHERE landed_at < TIMESTAMP '2024-07-01'),
+r1 AS (SELECT * FROM abuse_reports WHERE landed_at < TIMESTAMP '2024-07-01'),
+l1 AS (SELECT * FROM ledger_lines WHERE landed_at < TIMESTAMP '2024-07-01'),
+t1 AS (SELECT * FROM tx_documents WHERE landed_at < TIMESTAMP '2024-07-01'),
+r2 AS (SELECT * FROM abuse_reports WHERE id IS NOT NULL
+       AND id NOT IN (SELECT id FROM r1 WHERE id IS NOT NULL)),
+l2 AS (SELECT * FROM ledger_lines WHERE "transaction" IS NOT NULL
+       AND "transaction" NOT IN (SELECT "transaction" FROM l1 WHERE "transaction" IS NOT NULL)),
+t2 AS (SELECT * FROM tx_documents WHERE hash IS NOT NULL
+       AND hash NOT IN (SELECT hash FROM t1 WHERE hash IS NOT NULL)),
+r_all AS (SELECT * FROM r1 UNION ALL SELECT * FROM r2),
+t_all AS (SELECT * FROM t1 UNION ALL SELECT * FROM t2),
+e1 AS (SELECT id FROM (SELECT id, unnest(addresses) FROM r1)),
+e_all AS (SELECT id FROM (SELECT id, unnest(addresses) FROM r_all)),
+i1 AS (SELECT hash FROM (SELECT hash, unnest(inputs) FROM t1)),
+i_all AS (SELECT hash FROM (SELECT hash, unnest(inputs) FROM t_all)),
+o1 AS (SELECT hash FROM (SELECT hash, unnest(out) FROM t1)),
+o_all AS (SELECT hash FROM (SELECT hash, unnest(out) FROM t_all))
+SELECT 'bronze' AS layer, 'addressbalance' AS table_name, (SELECT count(*) FROM b1) AS rows_day1,
+       (SELECT count(*) FROM balance_files) AS rows_added
+UNION ALL SELECT 'bronze', 'addresfraudreport', (SELECT count(*) FROM r1), (SELECT count(*) FROM r2)
+UNION ALL SELECT 'bronze', 'transactionbyaddress', (SELECT count(*) FROM l1), (SELECT count(*) FROM l2)
+UNION ALL SELECT 'bronze', 'transactiondetail', (SELECT count(*) FROM t1), (SELECT count(*) FROM t2)
+UNION ALL SELECT 'silver', 'addressbalance', (SELECT count(*) FROM b1),
+                 (SELECT count(*) FROM balance_files)
+UNION ALL SELECT 'silver', 'addresfraudreport', (SELECT count(*) FROM e1),
+                 (SELECT count(*) FROM e_all WHERE id IS NULL
+                    OR id NOT IN (SELECT id FROM e1 WHERE id IS NOT NULL))
+UNION ALL SELECT 'silver', 'transactionbyaddress', (SELECT count(*) FROM l1 WHERE date <> 'Element'),
+                 (SELECT count(*) FROM l2 WHERE date <> 'Element')
+UNION ALL SELECT 'silver', 'transactiondetail', (SELECT count(*) FROM t1),
+                 (SELECT count(*) FROM t_all WHERE hash IS NULL
+                    OR hash NOT IN (SELECT hash FROM t1 WHERE hash IS NOT NULL))
+UNION ALL SELECT 'silver', 'transactiondetailinput', (SELECT count(*) FROM i1),
+                 (SELECT count(*) FROM i_all WHERE hash IS NULL
+                    OR hash NOT IN (SELECT hash FROM i1 WHERE hash IS NOT NULL))
+UNION ALL SELECT 'silver', 'transactiondetailoutput', (SELECT count(*) FROM o1),
+                 (SELECT count(*) FROM o_all WHERE hash IS NULL
+                    OR hash NOT IN (SELECT hash FROM o1 WHERE hash IS NOT NULL))
+"""
