@@ -254,3 +254,49 @@ SELECT m.feed, r.status, count(*) AS responses,
 FROM web_responses r LEFT JOIN m USING (url)
 GROUP BY m.feed, r.status
 """
+
+LOOKUP_TRANSACTION_SQL = r"""
+WITH t AS (
+  SELECT min(url) AS url FROM web_responses
+  WHERE starts_with(url, (SELECT url_prefix FROM feed_catalog WHERE feed = 'tx'))),
+r AS (SELECT w.*, json_valid(w.body) AND starts_with(ltrim(w.body), '{') AS ok
+      FROM web_responses w JOIN t USING (url))
+SELECT CASE WHEN ok THEN json_extract_string(body, '$.hash') END AS hash,
+       CASE WHEN ok THEN TRY_CAST(json_extract(body, '$.tx_index') AS BIGINT) END AS tx_index,
+       CASE WHEN ok THEN TRY_CAST(json_extract(body, '$.fee') AS BIGINT) END AS fee,
+       CASE WHEN ok THEN TRY_CAST(json_extract(body, '$.time') AS BIGINT) END AS time,
+       CASE WHEN ok THEN CAST(json_array_length(body, '$.inputs') AS INTEGER) END AS n_inputs,
+       CASE WHEN ok THEN CAST(json_array_length(body, '$.out') AS INTEGER) END AS n_outputs,
+       status
+FROM r
+"""
+
+EXTRACT_HTML_TABLE_SQL = r"""
+WITH pages AS (
+  SELECT url, regexp_extract(substr(url, length(f.url_prefix) + 1), '^([^?]*)', 1) AS address,
+         body
+  FROM web_responses, (SELECT url_prefix FROM feed_catalog WHERE feed = 'ledger') f
+  WHERE status = 200 AND starts_with(url, f.url_prefix)),
+tables AS (
+  SELECT url, address,
+         regexp_extract_all(body, '(?is)<table\b[^>]*>(.*?)</table\s*>', 1)[1] AS t FROM pages),
+rows AS (
+  SELECT url, address,
+         list_filter(regexp_extract_all(t, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1),
+                     lambda r: regexp_matches(r, '(?is)<td\b')) AS rs
+  FROM tables WHERE t IS NOT NULL),
+cells AS (
+  SELECT url, address, CAST(generate_subscripts(rs, 1) AS INTEGER) AS row_no, unnest(rs) AS r
+  FROM rows),
+texts AS (
+  SELECT url, address, row_no,
+         list_transform(regexp_extract_all(r, '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>', 1),
+           lambda c: trim(replace(replace(replace(replace(replace(replace(replace(
+             regexp_replace(c, '<[^>]*>', '', 'g'),
+             '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''),
+             '&apos;', ''''), '&amp;', '&'))) AS cs
+  FROM cells)
+SELECT url, address, row_no, cs[1] AS date, cs[2] AS amount, cs[3] AS balance,
+       cs[4] AS "transaction"
+FROM texts
+"""
