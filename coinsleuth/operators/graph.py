@@ -168,19 +168,8 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
     return rank.select(F.col("addr").alias("address"), F.col("r").alias("rank"))
 
 
-def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000) -> DataFrame:
-    """Solve taint = base + W * taint over the funding DAG by propagating only changes.
-
-    ``edges`` (tx_index, prev_tx_index, w): transaction ``tx_index`` takes share ``w`` of
-    its taint from ``prev_tx_index``. ``base`` (tx_index, b): taint coming straight from
-    reported inputs. Each round pushes the last round's increments one hop downstream,
-    so the work per round is the size of the moving frontier. On a DAG the loop ends
-    after as many rounds as the longest tainted path.
-    """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = _cut(edges.select(F.col("tx_index").alias("child"),
-                              F.col("prev_tx_index").alias("parent"), "w")
-                 .repartition(parts, "parent"))
+def _frontier_taint(links: DataFrame, base: DataFrame, max_iter: int) -> DataFrame:
+    """Sum of all path contributions on a DAG, pushing only the last round's increments."""
     first = _cut(base.where(F.col("b") != 0).select("tx_index", F.col("b").alias("d")))
     steps = [first]
     delta = first
@@ -194,13 +183,81 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000) -
             break
         steps.append(step)
         delta = step
-    log.info("taint propagation finished after %d rounds", len(steps))
+    log.info("taint frontier finished after %d rounds", len(steps))
     union = steps[0]
     for s in steps[1:]:
         union = union.unionByName(s)
     return union.groupBy("tx_index").agg(F.sum("d").alias("taint"))
 
 
+def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
+                    collapse_share: float = 0.3) -> DataFrame:
+    """Solve taint = base + W * taint over the funding DAG.
+
+    ``edges`` (tx_index, prev_tx_index, w): transaction ``tx_index`` takes share ``w`` of
+    its taint from ``prev_tx_index``. ``base`` (tx_index, b): taint coming straight from
+    reported inputs. Returns (tx_index, taint) for every transaction with non-zero taint.
+
+    Chains of transactions with a single funding parent (peel chains, one-input spends)
+    are first collapsed by pointer doubling: each such transaction becomes an affine
+    function B + W * taint(anc) of its nearest ancestor with zero or several parents,
+    in a number of rounds logarithmic in the chain length. Only those junction
+    transactions then go through frontier propagation, whose rounds follow the longest
+    path counted in junctions; the collapsed chains are filled in with one join.
+    Collapsing pays only when chains are long, so it is used when the share of
+    single-parent transactions whose parent also has a single parent reaches
+    ``collapse_share``; otherwise the frontier runs on the whole graph.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = _cut(edges.select(F.col("tx_index").alias("child"),
+                          F.col("prev_tx_index").alias("parent"), "w"))
+    b = base.select(F.col("tx_index").alias("node"), "b")
+    single = _cut(e.groupBy("child")
+                  .agg(F.count(F.lit(1)).alias("n"), F.first("parent").alias("anc"),
+                       F.first("w").alias("W"))
+                  .where(F.col("n") == 1)
+                  .select(F.col("child").alias("node"), "anc", "W"))
+    shares = (single.join(single.select(F.col("node").alias("parent_node")),
+                          F.col("anc") == F.col("parent_node"), "left")
+              .agg(F.count(F.lit(1)).alias("n"), F.count("parent_node").alias("linked"))
+              .first())
+    if not shares["n"] or shares["linked"] < collapse_share * shares["n"]:
+        links = _cut(e.repartition(parts, "parent"))
+        return _frontier_taint(links, base, max_iter).where(F.col("taint") != 0)
+    chain = _cut(single.join(b, "node", "left")
+                 .select("node", "anc", F.coalesce("b", F.lit(0.0)).alias("B"), "W"))
+    for _ in range(64):
+        hop = chain.select(F.col("node").alias("a_node"), F.col("anc").alias("a_anc"),
+                           F.col("B").alias("a_B"), F.col("W").alias("a_W"))
+        joined = chain.join(hop, F.col("anc") == F.col("a_node"), "left")
+        if joined.where(F.col("a_node").isNotNull()).isEmpty():
+            break
+        chain = _cut(joined.select(
+            "node", F.coalesce("a_anc", "anc").alias("anc"),
+            (F.col("B") + F.col("W") * F.coalesce("a_B", F.lit(0.0))).alias("B"),
+            (F.col("W") * F.coalesce("a_W", F.lit(1.0))).alias("W")))
+    # Junction equations: a parent inside a collapsed chain is replaced by its anchor.
+    into_junctions = (e.join(chain.select(F.col("node").alias("child")), "child", "left_anti")
+                      .join(chain.select(F.col("node").alias("parent"), F.col("anc").alias("p_anc"),
+                                         F.col("B").alias("p_B"), F.col("W").alias("p_W")),
+                            "parent", "left"))
+    links = _cut(into_junctions.groupBy(
+        "child", F.coalesce("p_anc", "parent").alias("parent"))
+        .agg(F.sum(F.col("w") * F.coalesce("p_W", F.lit(1.0))).alias("w"))
+        .repartition(parts, "parent"))
+    carried = (into_junctions.groupBy(F.col("child").alias("node"))
+               .agg(F.sum(F.col("w") * F.coalesce("p_B", F.lit(0.0))).alias("b")))
+    junction_base = (b.join(chain.select("node"), "node", "left_anti").unionByName(carried)
+                     .groupBy(F.col("node").alias("tx_index")).agg(F.sum("b").alias("b")))
+    junctions = _frontier_taint(links, junction_base, max_iter)
+    filled = (chain.join(junctions.select(F.col("tx_index").alias("anc"),
+                                          F.col("taint").alias("t_anc")), "anc", "left")
+              .select(F.col("node").alias("tx_index"),
+                      (F.col("B") + F.col("W") * F.coalesce("t_anc", F.lit(0.0)))
+                      .alias("taint")))
+    return junctions.unionByName(filled).where(F.col("taint") != 0)
+
+
 def chain_walk(nodes: DataFrame) -> DataFrame:
     """Follow singly linked chains to their end by pointer doubling.
 

@@ -239,3 +239,19 @@ def test_peel_chains_on_a_made_up_chain(spark):
     got = [(r.start_tx_index, r.end_tx_index, r.length, r.total_peeled_btc)
            for r in graph_jobs.find_peel_chains(df).collect()]
     assert got == [(1, 4, 4, 40 / 1e8)]
+
+
+def test_taint_chain_collapsing_matches_plain_propagation(spark):
+    from coinsleuth.operators import graph as G
+    # A made-up funding DAG: a long single-parent chain feeding a junction.
+    edges = [(i + 1, i, 0.9) for i in range(1, 40)] + [(100, 40, 0.5), (100, 7, 0.25),
+                                                       (101, 100, 1.0), (102, 101, 0.6)]
+    base = [(1, 1.0), (7, 0.1), (100, 0.05)]
+    e = spark.createDataFrame(edges, "tx_index long, prev_tx_index long, w double")
+    b = spark.createDataFrame(base, "tx_index long, b double")
+    collapsed = {r.tx_index: r.taint for r in G.propagate_taint(e, b, collapse_share=0.0)
+                 .collect()}
+    plain = {r.tx_index: r.taint for r in G.propagate_taint(e, b, collapse_share=2.0).collect()}
+    assert set(collapsed) == set(plain)
+    for t, v in plain.items():
+        assert collapsed[t] == pytest.approx(v, rel=1e-12)
