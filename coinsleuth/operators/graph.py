@@ -135,10 +135,12 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
                  .join(weight, "addr", "left")
                  .withColumn("W", F.coalesce("W", F.lit(0.0))))
     n = nodes.count()
-    # Link tables are partitioned once on the keys they are joined on every iteration,
-    # so each iteration shuffles only the small per-transaction and per-address results.
+    # The output table is partitioned once by transaction, which is never hot. The
+    # per-address input table is not pre-partitioned: a hot wallet would then sit in one
+    # partition on every iteration, while a shuffled join lets adaptive execution split
+    # its skewed partition.
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inx = _cut(inx.select("hash", "addr", "frac", "self_out").repartition(parts, "addr"))
+    inx = _cut(inx.select("hash", "addr", "frac", "self_out"))
     outs = _cut(out_by.repartition(parts, "hash"))
     rank = _cut(nodes.select("addr", "W", F.lit(1.0 / n).alias("r")).repartition(parts, "addr"))
     dangling = rank.where(F.col("W") <= 0).agg(F.sum("r")).first()[0] or 0.0
