@@ -98,7 +98,7 @@ def train_risk_model(labelled: DataFrame):
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", weightCol="w", maxDepth=4,
-                      maxIter=40, seed=SEED)])
+                      maxIter=25, seed=SEED)])
     return pipe.fit(train.withColumn("w", weight))
 
 
