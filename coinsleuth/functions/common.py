@@ -55,3 +55,14 @@ def landing_name(key: Column | str, suffix: Column | str) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     suffix = F.col(suffix) if isinstance(suffix, str) else suffix
     return F.when(suffix.isNotNull(), F.concat(key, suffix))
+
+
+def utc_day(epoch_s: Column | str) -> Column:
+    """UTC calendar day of epoch seconds, whatever the session time zone."""
+    epoch_s = F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s
+    return F.date_from_unix_date(F.floor(epoch_s / F.lit(SECONDS_PER_DAY)).cast("int"))
+
+
+def utc_month(epoch_s: Column | str) -> Column:
+    """``yyyy-MM`` of the UTC day of epoch seconds."""
+    return F.date_format(utc_day(epoch_s), "yyyy-MM")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coinsleuth.functions.addresses import reported_addresses
 from coinsleuth.functions.amounts import satoshi_to_btc_double
+from coinsleuth.functions.common import utc_day, utc_month
 from coinsleuth.operators.documents import (
     input_addresses, inputs, one_per_hash, outputs, side_totals, total_in, total_out)
 from coinsleuth.operators.lake import Lake
@@ -42,7 +43,7 @@ def fee_rates(d: DataFrame) -> DataFrame:
 def fee_statistics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transactions, total fee and fee-rate (satoshi per byte) average, minimum and maximum."""
     d = fee_rates(docs(spark, data_dir, HEADER))
-    return (d.groupBy(F.to_date(F.timestamp_seconds("time")).alias("day")).agg(
+    return (d.groupBy(utc_day("time").alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"),
         satoshi_to_btc_double(F.sum("fee")).alias("total_fee_btc"),
         F.avg("fee_rate").alias("avg_fee_rate"),
@@ -54,8 +55,7 @@ def fee_rate_quantiles_approx(spark: SparkSession, data_dir: str,
                               qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate monthly fee-rate quantiles from mergeable quantile sketches."""
     d = fee_rates(docs(spark, data_dir, HEADER)).where(F.col("fee_rate").isNotNull())
-    month = F.date_format(F.timestamp_seconds("time"), "yyyy-MM")
-    agg = d.groupBy(month.alias("month")).agg(
+    agg = d.groupBy(utc_month("time").alias("month")).agg(
         F.percentile_approx("fee_rate", list(qs), 10000).alias("v"))
     return (agg.select("month", F.posexplode("v").alias("i", "fee_rate"))
             .select("month", F.element_at(F.array(*[F.lit(float(q)) for q in qs]),
@@ -604,9 +604,8 @@ def scam_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = docs(spark, data_dir, ["time", "inputs", "out"]).where(F.col("time").isNotNull())
     rep = reported(spark, data_dir).withColumnRenamed("address", "addr")
-    month = F.date_format(F.timestamp_seconds("time"), "yyyy-MM")
     paid = (outputs(d, extra=["time"]).join(rep, "addr")
-            .groupBy("hash", "addr", month.alias("month"))
+            .groupBy("hash", "addr", utc_month("time").alias("month"))
             .agg(F.sum(F.coalesce("value", F.lit(0))).alias("value")))
     payers = (inputs(d.join(paid.select("hash").distinct(), "hash", "left_semi"))
               .where(F.col("addr").isNotNull()).join(rep, "addr", "left_anti")
