@@ -255,3 +255,21 @@ def test_taint_chain_collapsing_matches_plain_propagation(spark):
     assert set(collapsed) == set(plain)
     for t, v in plain.items():
         assert collapsed[t] == pytest.approx(v, rel=1e-12)
+
+
+def test_cluster_flows_aggregate_address_flows_between_clusters(spark, sf001):
+    cl = {r.address: r.cluster_id for r in graph_jobs.common_input_clusters(spark, sf001).collect()}
+    want = defaultdict(float)
+    txs = defaultdict(set)
+    flows = transaction_jobs.flows(transaction_jobs.docs(spark, sf001, ["inputs", "out"]))
+    for r in flows.collect():
+        a, b = cl[r.from_address], cl[r.to_address]
+        if a != b:
+            want[(a, b)] += r.share
+            txs[(a, b)].add(r.hash)
+    got = {(r.from_cluster, r.to_cluster): (r.amount_btc, r.tx_count)
+           for r in graph_jobs.cluster_flows(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k][0] == pytest.approx(v / 1e8, rel=1e-9)
+        assert got[k][1] == len(txs[k])
