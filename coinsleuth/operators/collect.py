@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinsleuth.functions.common import landing_name
-from coinsleuth.operators.graph import _cut
+from coinsleuth.session import cut_lineage
 
 # Common named character references in scraped pages, with their replacement text.
 HTML_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
@@ -88,7 +88,7 @@ def follow_pagination(starts: DataFrame, responses: DataFrame, max_pages: int =
                                 F.col("body").alias("p_body"), F.col("next_url").alias("p_next"))
 
     named = ["start_url", "page_no", "url", "status", "body", "next_url"]
-    pages = _cut(starts.join(captured(), F.col("start_url") == F.col("p_url"))
+    pages = cut_lineage(starts.join(captured(), F.col("start_url") == F.col("p_url"))
                  .select("start_url", F.lit(1).alias("page_no"), "p_url", "p_status", "p_body",
                          "p_next").toDF(*named))
     frontier = pages.select("start_url", F.col("next_url").alias("link"))
@@ -100,10 +100,10 @@ def follow_pagination(starts: DataFrame, responses: DataFrame, max_pages: int =
                      "left_anti")
                .select("start_url", F.lit(page_no).alias("page_no"), "p_url", "p_status",
                        "p_body", "p_next").toDF(*named))
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        pages = _cut(pages.unionByName(nxt))
+        pages = cut_lineage(pages.unionByName(nxt))
         frontier = nxt.select("start_url", F.col("next_url").alias("link"))
     return pages
 

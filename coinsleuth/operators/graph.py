@@ -13,16 +13,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinsleuth.session import shared_dir
+from coinsleuth.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spend_edges(all_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct forward (t -> spender of an output) and backward (t -> funder of an input) edges."""
     d = all_docs.where(F.col("tx_index").isNotNull())
@@ -42,16 +37,16 @@ def levels(edges: DataFrame, seeds: DataFrame, max_depth: int) -> DataFrame:
     A node with no outgoing edge is a leaf.
     """
     frontier = seeds.select(F.col("tx_index").alias("seed_tx_index"), "tx_index").distinct()
-    visited = _cut(frontier.withColumn("level", F.lit(0)))
+    visited = cut_lineage(frontier.withColumn("level", F.lit(0)))
     frontier = visited.select("seed_tx_index", "tx_index")
     for level in range(1, max_depth + 1):
         nxt = (frontier.join(edges, frontier.tx_index == edges.src)
                .select("seed_tx_index", F.col("dst").alias("tx_index")).distinct()
                .join(visited, ["seed_tx_index", "tx_index"], "left_anti"))
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        visited = _cut(visited.unionByName(nxt.withColumn("level", F.lit(level))))
+        visited = cut_lineage(visited.unionByName(nxt.withColumn("level", F.lit(level))))
         frontier = nxt
     return visited
 
@@ -65,14 +60,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     e = (edges.where(F.col("u") != F.col("v"))
          .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-    e = _cut(e)
+    e = cut_lineage(e)
     while True:
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Large star: link every larger neighbour of u to the smallest of u's neighbourhood.
         m = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         large = (both.join(m, "u").where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        large = _cut(large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+        large = cut_lineage(large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
                      .where(F.col("u") != F.col("v")).distinct())
         # Small star: link u and its smaller neighbours to the smallest of them.
         m2 = large.groupBy("v").agg(F.min("u").alias("m"))
@@ -81,7 +76,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                  .unionByName(m2.select(F.col("v").alias("u"), F.col("m")))
                  .select(F.least("u", "m").alias("u"), F.greatest("u", "m").alias("v"))
                  .where(F.col("u") != F.col("v")).distinct())
-        small = _cut(small)
+        small = cut_lineage(small)
         changed = small.exceptAll(e).union(e.exceptAll(small)).limit(1).count()
         e = small
         if changed == 0:
@@ -99,16 +94,16 @@ def bipartite_hops(sources: DataFrame, member_in: DataFrame, member_out: DataFra
     ``member_in``/``member_out`` are (hash, address) memberships. The hop passes through
     the transaction, so no address pairs are ever built.
     """
-    reached = _cut(sources.select("address").distinct().withColumn("hops", F.lit(0)))
+    reached = cut_lineage(sources.select("address").distinct().withColumn("hops", F.lit(0)))
     frontier = reached.select("address")
     for hop in range(1, max_hops + 1):
         txs = frontier.join(member_in, "address").select("hash").distinct()
         nxt = (txs.join(member_out, "hash").select("address").distinct()
                .join(reached, "address", "left_anti"))
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
+        reached = cut_lineage(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt
     return reached
 
@@ -131,7 +126,7 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
     # Out-weight of each address: sum over its transactions of in_a/T * (O - out_a).
     weight = inx.groupBy("addr").agg(
         F.sum(F.col("frac") * (F.col("O") - F.col("self_out"))).alias("W"))
-    nodes = _cut(in_by.select("addr").unionByName(out_by.select("addr")).distinct()
+    nodes = cut_lineage(in_by.select("addr").unionByName(out_by.select("addr")).distinct()
                  .join(weight, "addr", "left")
                  .withColumn("W", F.coalesce("W", F.lit(0.0))))
     n = nodes.count()
@@ -140,9 +135,9 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
     # partition on every iteration, while a shuffled join lets adaptive execution split
     # its skewed partition.
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inx = _cut(inx.select("hash", "addr", "frac", "self_out"))
-    outs = _cut(out_by.repartition(parts, "hash"))
-    rank = _cut(nodes.select("addr", "W", F.lit(1.0 / n).alias("r")).repartition(parts, "addr"))
+    inx = cut_lineage(inx.select("hash", "addr", "frac", "self_out"))
+    outs = cut_lineage(out_by.repartition(parts, "hash"))
+    rank = cut_lineage(nodes.select("addr", "W", F.lit(1.0 / n).alias("r")).repartition(parts, "addr"))
     dangling = rank.where(F.col("W") <= 0).agg(F.sum("r")).first()[0] or 0.0
     for i in range(max_iter):
         active = rank.where(F.col("W") > 0).select("addr", (F.col("r") / F.col("W")).alias("q"))
@@ -159,7 +154,7 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
                        (F.lit(base) + F.lit(damping) * (F.coalesce("got", F.lit(0.0))
                                                         - F.coalesce("back", F.lit(0.0))))
                        .alias("r")))
-        new = _cut(new)
+        new = cut_lineage(new)
         stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
                         F.sum(F.when(F.col("W") <= 0, F.col("r"))).alias("dangling")).first()
         rank = new.select("addr", "W", "r")
@@ -172,7 +167,7 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
 
 def _frontier_taint(links: DataFrame, base: DataFrame, max_iter: int) -> DataFrame:
     """Sum of all path contributions on a DAG, pushing only the last round's increments."""
-    first = _cut(base.where(F.col("b") != 0).select("tx_index", F.col("b").alias("d")))
+    first = cut_lineage(base.where(F.col("b") != 0).select("tx_index", F.col("b").alias("d")))
     steps = [first]
     delta = first
     for _ in range(max_iter):
@@ -180,7 +175,7 @@ def _frontier_taint(links: DataFrame, base: DataFrame, max_iter: int) -> DataFra
                 .groupBy(F.col("child").alias("tx_index"))
                 .agg(F.sum(F.col("w") * F.col("d")).alias("d"))
                 .where(F.col("d") != 0))
-        step = _cut(step)
+        step = cut_lineage(step)
         if step.isEmpty():
             break
         steps.append(step)
@@ -211,10 +206,10 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
     ``collapse_share``; otherwise the frontier runs on the whole graph.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    e = _cut(edges.select(F.col("tx_index").alias("child"),
+    e = cut_lineage(edges.select(F.col("tx_index").alias("child"),
                           F.col("prev_tx_index").alias("parent"), "w"))
     b = base.select(F.col("tx_index").alias("node"), "b")
-    single = _cut(e.groupBy("child")
+    single = cut_lineage(e.groupBy("child")
                   .agg(F.count(F.lit(1)).alias("n"), F.first("parent").alias("anc"),
                        F.first("w").alias("W"))
                   .where(F.col("n") == 1)
@@ -224,9 +219,9 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
               .agg(F.count(F.lit(1)).alias("n"), F.count("parent_node").alias("linked"))
               .first())
     if not shares["n"] or shares["linked"] < collapse_share * shares["n"]:
-        links = _cut(e.repartition(parts, "parent"))
+        links = cut_lineage(e.repartition(parts, "parent"))
         return _frontier_taint(links, base, max_iter).where(F.col("taint") != 0)
-    chain = _cut(single.join(b, "node", "left")
+    chain = cut_lineage(single.join(b, "node", "left")
                  .select("node", "anc", F.coalesce("b", F.lit(0.0)).alias("B"), "W"))
     for _ in range(64):
         hop = chain.select(F.col("node").alias("a_node"), F.col("anc").alias("a_anc"),
@@ -234,7 +229,7 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
         joined = chain.join(hop, F.col("anc") == F.col("a_node"), "left")
         if joined.where(F.col("a_node").isNotNull()).isEmpty():
             break
-        chain = _cut(joined.select(
+        chain = cut_lineage(joined.select(
             "node", F.coalesce("a_anc", "anc").alias("anc"),
             (F.col("B") + F.col("W") * F.coalesce("a_B", F.lit(0.0))).alias("B"),
             (F.col("W") * F.coalesce("a_W", F.lit(1.0))).alias("W")))
@@ -243,7 +238,7 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
                       .join(chain.select(F.col("node").alias("parent"), F.col("anc").alias("p_anc"),
                                          F.col("B").alias("p_B"), F.col("W").alias("p_W")),
                             "parent", "left"))
-    links = _cut(into_junctions.groupBy(
+    links = cut_lineage(into_junctions.groupBy(
         "child", F.coalesce("p_anc", "parent").alias("parent"))
         .agg(F.sum(F.col("w") * F.coalesce("p_W", F.lit(1.0))).alias("w"))
         .repartition(parts, "parent"))
@@ -268,13 +263,13 @@ def chain_walk(nodes: DataFrame) -> DataFrame:
     the number of nodes on it and the sum of their weights. Rounds grow with the log
     of the longest chain.
     """
-    s = _cut(nodes.select("node", F.col("node").alias("last"), F.col("next"),
+    s = cut_lineage(nodes.select("node", F.col("node").alias("last"), F.col("next"),
                           F.lit(1).alias("length"), F.col("weight").alias("total")))
     while not s.where(F.col("next").isNotNull()).isEmpty():
         other = s.select(F.col("node").alias("j"), F.col("last").alias("j_last"),
                          F.col("next").alias("j_next"), F.col("length").alias("j_length"),
                          F.col("total").alias("j_total"))
-        s = _cut(s.join(other, s.next == other.j, "left").select(
+        s = cut_lineage(s.join(other, s.next == other.j, "left").select(
             "node",
             F.coalesce("j_last", "last").alias("last"),
             F.when(F.col("j").isNotNull(), F.col("j_next")).otherwise(F.lit(None))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from coinsleuth import schemas
 from coinsleuth.functions.ledger import MARKER
 from coinsleuth.operators import collect as C
-from coinsleuth.session import run_dir
+from coinsleuth.session import cut_lineage, run_dir
 from coinsleuth.sources.files import read_table, write_json_feed, write_quoted_csv
 
 LEDGER_COLUMNS = ["date", "amount", "balance", "transaction"]
@@ -165,7 +165,7 @@ def collect_addresses(spark: SparkSession, data_dir: str, landing: str | None =
     req1 = C.build_requests(seed_keys(spark, data_dir), cat.where(F.col("feed").isin(*ROUND1_FEEDS)),
                             "address")
     sum1, pages1 = collect_round(req1, resp)
-    pages1 = _cut(pages1.where(F.col("status") == 200))
+    pages1 = cut_lineage(pages1.where(F.col("status") == 200))
     ledger_rows = C.extract_html_table(pages1.where(F.col("feed") == "ledger"), LEDGER_COLUMNS, 0,
                                        keep=["key", "landing_name"])
     hashes = (ledger_rows.where(F.col("transaction").isNotNull())
@@ -199,10 +199,6 @@ def land(landing: str, pages1: DataFrame, pages2: DataFrame, ledger_rows: DataFr
                                     "landing_name"), f"{landing}/tx_page")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return C._cut(df)
-
-
 # DuckDB statements of the request jobs, over the captured tables by name.
 BUILD_REQUESTS_SQL = r"""
 SELECT f.feed, s.key, f.url_prefix || s.key || coalesce(f.url_suffix, '') AS url,

@@ -60,3 +60,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def run_tag(name: str) -> str:
     """A unique, catalog-safe name prefix for the databases of one run."""
     return f"{name}_{uuid.uuid4().hex[:8]}_"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared folder and return a DataFrame reading it back.
+
+    Used by every iterative job after each step: plans stay short, and a lost executor
+    costs at most the current step instead of the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
