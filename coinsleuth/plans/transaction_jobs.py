@@ -649,3 +649,38 @@ SELECT addr AS address, count(*) AS spent_outputs, quantile_disc(hold, 0.5) AS m
        min(hold) AS min_hold_s, max(hold) AS max_hold_s
 FROM held GROUP BY addr
 """
+
+REFRESH_SPENT_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
+target AS (
+  SELECT hash AS id_transacao, pos - 1 AS position, out[pos].spent AS spent,
+         out[pos].spending_outpoints[1].tx_index AS post
+  FROM (SELECT hash, out, generate_subscripts(out, 1) AS pos FROM d)),
+copies AS (
+  SELECT hash, pos - 1 AS position,
+         min(out[pos].spending_outpoints[1].tx_index)
+           FILTER (WHERE coalesce(len(out[pos].spending_outpoints), 0) > 0) AS copy_spender,
+         bool_or(out[pos].spent OR coalesce(len(out[pos].spending_outpoints), 0) > 0) AS copy_spent,
+         first(out[pos].tx_index) FILTER (WHERE out[pos].tx_index IS NOT NULL) AS out_tx_index,
+         first(out[pos].addr) FILTER (WHERE out[pos].addr IS NOT NULL) AS addr,
+         first(out[pos].value) FILTER (WHERE out[pos].value IS NOT NULL) AS value
+  FROM (SELECT hash, out, generate_subscripts(out, 1) AS pos FROM tx_documents
+        WHERE hash IS NOT NULL)
+  GROUP BY hash, pos),
+spenders AS (
+  SELECT i.prev_out.tx_index AS prev_tx_index, i.prev_out.addr AS addr,
+         i.prev_out.value AS value, min(tx_index) AS input_spender
+  FROM (SELECT tx_index, unnest(inputs) AS i FROM tx_documents)
+  WHERE i.prev_out.tx_index IS NOT NULL
+  GROUP BY i.prev_out.tx_index, i.prev_out.addr, i.prev_out.value),
+evidence AS (
+  SELECT c.hash, c.position, c.copy_spent, least(c.copy_spender, s.input_spender) AS new_spender
+  FROM copies c LEFT JOIN spenders s
+    ON c.out_tx_index = s.prev_tx_index AND c.addr = s.addr AND c.value = s.value)
+SELECT coalesce(t.id_transacao, e.hash) AS id_transacao,
+       CAST(coalesce(t.position, e.position) AS INTEGER) AS position,
+       CASE WHEN t.spent THEN true
+            WHEN e.new_spender IS NOT NULL OR coalesce(e.copy_spent, false) THEN true
+            ELSE t.spent END AS spent,
+       coalesce(t.post, e.new_spender) AS tx_index_transacao_posterior
+FROM target t FULL JOIN evidence e ON t.id_transacao = e.hash AND t.position = e.position
+"""
