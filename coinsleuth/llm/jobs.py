@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinsleuth.llm.bpe import encode_texts
+from coinsleuth.llm.decontaminate import benchmark_leaks
 from coinsleuth.llm.language_id import identify_languages, train_language_model
 from coinsleuth.llm.quality import score_quality, train_quality_model
 from coinsleuth.llm.secret_scan import ACCESS_KEY, ASSIGNMENT, HEX_KEY, find_secrets
 from coinsleuth.llm.sharding import balanced_shards
+from coinsleuth.llm.top_k import top_k
 from coinsleuth.llm.training_rows import held_out
+from coinsleuth.llm.warc import capture_histories, read_archives, write_archives
+from coinsleuth.session import run_dir
 from coinsleuth.sources.files import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +85,38 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth embedding, against all others.
+
+    Components are scaled by 1024 and rounded down, so scores are whole numbers.
+    """
+    def sound(x):
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+    vectors = (read_table(spark, sf_dir, "embeddings")
+               .where(F.forall("embedding", lambda x: F.coalesce(sound(x), F.lit(False))))
+               .select(F.col("vec_id").alias("id"), F.transform(
+                   "embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double")).alias("vector")))
+    return top_k(vectors.where("id % 100 = 0"), vectors).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, then list what the archives hold, by URL history.
+
+    Pages carry no capture time; they count as captured one a second, by page_id.
+    """
+    pages = read_table(spark, sf_dir, "pages").withColumn(
+        "captured", F.timestamp_seconds(F.lit(1_700_000_000) + F.coalesce("page_id", F.lit(0))))
+    folder = run_dir(spark, "archives")
+    write_archives(pages, folder)
+    return capture_histories(read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document repeats, nearly or in full."""
+    return benchmark_leaks(read_table(spark, sf_dir, "documents"),
+                           read_table(spark, sf_dir, "benchmark"))
