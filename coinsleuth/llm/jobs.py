@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coinsleuth.llm.bpe import encode_texts
 from coinsleuth.llm.decontaminate import benchmark_leaks
 from coinsleuth.llm.language_id import identify_languages, train_language_model
+from coinsleuth.llm.ngram_join import similar_groups
 from coinsleuth.llm.quality import score_quality, train_quality_model
 from coinsleuth.llm.secret_scan import ACCESS_KEY, ASSIGNMENT, HEX_KEY, find_secrets
 from coinsleuth.llm.sharding import balanced_shards
@@ -120,3 +121,8 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item that a document repeats, nearly or in full."""
     return benchmark_leaks(read_table(spark, sf_dir, "documents"),
                            read_table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_groups(read_table(spark, sf_dir, "documents"))
