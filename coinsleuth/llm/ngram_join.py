@@ -26,6 +26,8 @@ from coinsleuth.session import cut_lineage
 FREQUENT_SHINGLES = 200_000
 FREQUENT_FROM = 20
 SHINGLES_AT_ONCE = 1 << 21
+PAIRED_SETS = 32
+ENOUGH = 1 << 40  # stands for any number of shared shingles
 BLOCK_CHARS = 8 << 20
 
 
@@ -46,7 +48,7 @@ def frequent_shingles(df: DataFrame, text: str) -> np.ndarray:
 
         def counted():
             found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            often = times >= FREQUENT_FROM // 4
+            often = times > 1
             return pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64),
                                                "times": times[often]})
         for batch in batches:
@@ -126,8 +128,9 @@ def profiles(df: DataFrame, frequent: np.ndarray, text: str) -> DataFrame:
 def rare_links(sets: DataFrame) -> DataFrame:
     """Pairs of sets that share enough rare shingles in their prefixes to be similar.
 
-    A rare shingle has few documents, so its pairs are few; they are counted while they
-    are made, within the partition that holds the shingle.
+    Pairs are counted while they are made, within the partition that holds the shingle. A
+    shingle with more than ``PAIRED_SETS`` sets links each to the next larger one instead: that
+    connects all sets near in size, in as many links as there are sets.
     """
     entries = (sets.select("set_id", "n_shingles", "filled", F.explode("rare").alias("shingle"))
                .select("shingle", "set_id", (2 * F.col("n_shingles") + F.col("filled").cast("int")
@@ -141,20 +144,29 @@ def rare_links(sets: DataFrame) -> DataFrame:
         order = np.argsort(shingle)
         equal = np.diff(shingle[order]) == 0
         order = order[np.append(equal, False) | np.append(False, equal)]
+        order = order[np.lexsort((node[order], size[order], shingle[order]))]
         shingle, node, size = shingle[order], node[order], size[order]
+        _, place, sets = np.unique(shingle, return_inverse=True, return_counts=True)
+        many = sets[place] > PAIRED_SETS
         pairs = []
-        for away in range(1, len(shingle)):
-            same = np.flatnonzero(shingle[away:] == shingle[:-away])
-            if not len(same):
+        for away in range(1, PAIRED_SETS):
+            a = np.flatnonzero(shingle[away:] == shingle[:-away])
+            if not len(a):
                 break
-            a, b = same, same + away
-            small, large = np.minimum(size[a], size[b]) // 2, np.maximum(size[a], size[b]) // 2
-            fits = (5 * small >= 4 * large) & (node[a] != node[b])
-            pairs.append(np.stack([node[a], node[b], size[a], size[b]], axis=1)[fits])
+            if away > 1:
+                a = a[~many[a]]
+            b = a + away
+            fits = (5 * (size[a] // 2) >= 4 * (size[b] // 2)) & (node[a] != node[b])
+            a, b = a[fits], b[fits]
+            enough = np.where(many[a], ENOUGH, 1)
+            pairs.append(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b]),
+                                   np.where(node[a] < node[b], size[a], size[b]),
+                                   np.where(node[a] < node[b], size[b], size[a]), enough], axis=1))
         if pairs:
             found, times = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
+            times *= found[:, 4]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (*found.T, times)], names=["u", "v", "u_size", "v_size", "times"])
+                [pa.array(c) for c in (*found.T[:4], times)], names=["u", "v", "u_size", "v_size", "times"])
 
     def needed(size):
         """The prefix extension of a set whose rare shingles fill its prefix, else no bound."""
