@@ -52,12 +52,14 @@ def merge_new_parents(src: DataFrame, dst: DataFrame, keys: Sequence[str]) -> Da
 def merge_new_dates(src: DataFrame, dst: DataFrame) -> DataFrame:
     """Rows whose load date is absent from ``dst``.
 
-    The target's distinct load dates are one per load day, a set bounded by the
-    calendar, so it is broadcast instead of shuffling both sides on a key with a
-    handful of values.
+    The target's load dates are one per day, a set bounded by the calendar. As constants
+    they filter the source's partitions, so a refresh does not read days already loaded.
+    Rows without a load date always enter.
     """
-    dates = dst.select(LOAD_DATE).distinct()
-    return src.join(F.broadcast(dates), LOAD_DATE, "left_anti")
+    dates = [r[0] for r in dst.select(LOAD_DATE).distinct().collect() if r[0] is not None]
+    if not dates:
+        return src
+    return src.where(F.col(LOAD_DATE).isNull() | ~F.col(LOAD_DATE).isin(dates))
 
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -85,22 +87,16 @@ def by_load_date() -> Merge:
     return merge_new_dates
 
 
-def append_all() -> Merge | None:
-    """No merge: every incoming row is appended (snapshot tables)."""
-    return None
-
-
 BUCKETS_CONF = "spark.coinsleuth.lake.buckets"
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 0
 
 
 class Lake:
     """Raw and cleaned tables under one root folder.
 
     ``prefix`` is prepended to the namespace names so several lakes can share a
-    catalog (one per run, or per environment). Keyed tables are bucketed on their
-    merge key (``spark.coinsleuth.lake.buckets`` buckets, 8 unless set; 0 turns it off): a merge then
-    scans the target's key column bucket by bucket and shuffles only the increment,
+    catalog (one per run, or per environment). ``spark.coinsleuth.lake.buckets``, if set,
+    buckets keyed tables on their merge key: a merge then scans the target's key column bucket by bucket and shuffles only the increment,
     however large the table has grown. Size the bucket count so one bucket of one
     load-date partition stays within a few hundred MB.
     """
@@ -139,14 +135,15 @@ class Lake:
                bucket_keys: Sequence[str] | None = None) -> None:
         """Append to an external table partitioned by load date; creates it when absent.
 
-        With ``bucket_keys`` the rows are hash-partitioned on the keys first, so each
-        task writes one file per bucket.
+        With ``bucket_keys`` the rows are partitioned on the keys first, so that few tasks
+        write to a bucket; rows with a NULL key are spread by their other columns.
         """
         self.ensure_database(layer)
         if self.buckets <= 0:
             bucket_keys = None
         if bucket_keys:
-            df = df.repartition(self.buckets, *bucket_keys)
+            no_key = F.greatest(*[F.col(k).isNull().cast("int") for k in bucket_keys], F.lit(0)) == 1
+            df = df.repartition(*bucket_keys, F.when(no_key, F.xxhash64(*df.columns)))
         w = df.write.format("parquet").mode("append").partitionBy(LOAD_DATE)
         if bucket_keys:
             w = w.bucketBy(self.buckets, *bucket_keys).sortBy(*bucket_keys)

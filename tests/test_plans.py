@@ -29,11 +29,15 @@ def test_cleaned_tables_run_without_python(spark, sf001):
         assert "WholeStageCodegen" in text or "*(" in text
 
 
-def test_load_date_merge_broadcasts_the_dates(spark):
-    src = spark.createDataFrame([("a", dt.date(2024, 2, 2))], "k string, data_carga date")
-    dst = spark.createDataFrame([("b", dt.date(2024, 2, 1))], "k string, data_carga date")
-    text = plan(merge_new_dates(src, dst))
-    assert "BroadcastHashJoin" in text or "BroadcastNestedLoopJoin" in text
+def test_refresh_skips_days_already_loaded(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="plan-"), "t_days_")
+    days = [("a", dt.date(2024, 2, 1)), ("b", dt.date(2024, 2, 2)), ("c", None)]
+    lake.append(spark.createDataFrame(days, "k string, data_carga date"), BRONZE, "days")
+    loaded = spark.createDataFrame(days[:1], "k string, data_carga date")
+    fresh = merge_new_dates(lake.scan(BRONZE, "days"), loaded)
+    filters = plan(fresh).split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "2024-02-01" in filters
+    assert sorted(r.k for r in fresh.collect()) == ["b", "c"]
 
 
 def test_keyed_merge_does_not_shuffle_the_bucketed_target(spark, sf001):
