@@ -46,4 +46,6 @@ def text_to_float(c: Column | str) -> Column:
     """Lenient text to 32-bit float: surrounding white space (Unicode spaces such as a
     scraped non-breaking space included) ignored, NULL if not a number."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "").try_cast("float")
+    c = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    # A cast alone would also take "1.5d" and "NaN".
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("float"))

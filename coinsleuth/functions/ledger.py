@@ -39,15 +39,15 @@ def drop_marker_rows(df: DataFrame, col: str = "date") -> DataFrame:
 def valid_lines(ledger: DataFrame, balance: bool = False) -> DataFrame:
     """The ledger lines analyses trust, one per distinct (address, transaction, date, amount).
 
-    A line is valid when its date parses, its amount is a decimal with a leading sign
-    (scraped amounts that lost their sign are ambiguous) and it names a transaction;
+    A line is valid when its date parses, its amount is a decimal with or without a sign
+    and it names a transaction;
     ``balance=True`` also requires a balance that parses once the thousands separators
     are removed. Adds ``ts`` (timestamp) and ``amount``
     (and ``balance_btc``) as ``decimal(20,8)``.
     """
     df = (ledger
           .withColumn("ts", parse_timestamp("date"))
-          .withColumn("amount", parse_btc("received_sent", require_sign=True))
+          .withColumn("amount", parse_btc("received_sent"))
           .where(F.col("ts").isNotNull() & F.col("amount").isNotNull()
                  & F.col("transaction").isNotNull()))
     if balance:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,14 @@ BATCH = "_batch"
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path``; other read errors rise."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _append(df: DataFrame, path: str, partition: str | None = None) -> None:
@@ -84,7 +88,7 @@ def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint
 
 def valid_stream_lines(df: DataFrame) -> DataFrame:
     return (df.withColumn("ts", parse_timestamp("date"))
-            .withColumn("amount", parse_btc("received_sent", require_sign=True))
+            .withColumn("amount", parse_btc("received_sent"))
             .where(F.col("ts").isNotNull() & F.col("amount").isNotNull()
                    & F.col("transaction").isNotNull()))
 
