@@ -8,6 +8,8 @@ and failed responses stay visible as rows.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,12 @@ def resolve_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
             .withColumn("ok", F.when(F.col("status").isNotNull(), F.col("status") == 200)))
 
 
-def follow_pagination(starts: DataFrame, responses: DataFrame, max_pages: int = 100) -> DataFrame:
+def follow_pagination(starts: DataFrame, responses: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Every captured page reachable from each start url through next-page links.
 
     ``starts`` has ``start_url``. Returns (start_url, page_no, url, status, body,
     next_url). A link to an uncaptured url ends the listing; no url is visited twice
-    in one listing.
+    in one listing, so every listing ends. ``max_pages`` cuts listings where that is wanted.
     """
     def captured():
         return responses.select(F.col("url").alias("p_url"), F.col("status").alias("p_status"),
@@ -92,7 +94,7 @@ def follow_pagination(starts: DataFrame, responses: DataFrame, max_pages: int =
                  .select("start_url", F.lit(1).alias("page_no"), "p_url", "p_status", "p_body",
                          "p_next").toDF(*named))
     frontier = pages.select("start_url", F.col("next_url").alias("link"))
-    for page_no in range(2, max_pages + 1):
+    for page_no in range(2, max_pages + 1) if max_pages else itertools.count(2):
         seen = pages.select(F.col("start_url").alias("s_start"), F.col("url").alias("s_url"))
         nxt = (frontier.where(F.col("link").isNotNull())
                .join(captured(), F.col("link") == F.col("p_url"))

@@ -52,9 +52,9 @@ def resolve_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every captured page of each listing, in order, by following next-page links."""
+    """The first 100 captured pages of each listing, in order, by following next-page links."""
     r = responses(spark, data_dir)
-    return C.follow_pagination(C.listing_starts(r), r).select(
+    return C.follow_pagination(C.listing_starts(r), r, max_pages=100).select(
         "start_url", "page_no", "url", "status", "body")
 
 
@@ -126,11 +126,13 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_count(fmt: F.Column, body: F.Column) -> F.Column:
-    """Landed records in one page: table rows for HTML, elements for a JSON array, else 1."""
+    """Landed records in one page: table rows for HTML, elements for a JSON array, 1 for an
+    object, none for a missing or malformed body."""
     is_array = F.ltrim(body).startswith("[")
-    return (F.when(fmt == "html", F.size(C.html_table_rows(body, 0)))
-            .when(is_array, F.json_array_length(body))
-            .otherwise(F.lit(1)))
+    return (F.when(body.isNull(), F.lit(0))
+            .when(fmt == "html", F.size(C.html_table_rows(body, 0)))
+            .when(is_array, F.coalesce(F.json_array_length(body), F.lit(0)))
+            .otherwise(F.json_object_keys(body).isNotNull().cast("int")))
 
 
 def collect_round(req: DataFrame, resp: DataFrame) -> tuple[DataFrame, DataFrame]:
