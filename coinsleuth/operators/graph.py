@@ -155,13 +155,17 @@ def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
                                                         - F.coalesce("back", F.lit(0.0))))
                        .alias("r")))
         new = cut_lineage(new)
-        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+        change = F.abs(F.col("r") - F.col("old"))
+        stats = new.agg(F.sum(change).alias("delta"),
+                        F.max(F.when(F.col("r") >= 1.0 / n, change / F.col("r"))).alias("relative"),
                         F.sum(F.when(F.col("W") <= 0, F.col("r"))).alias("dangling")).first()
         rank = new.select("addr", "W", "r")
         log.info("pagerank iteration %d: L1 change %s", i, stats["delta"])
         dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        if (stats["delta"] or 0.0) < tol and (stats["relative"] or 0.0) < 1e-3:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     return rank.select(F.col("addr").alias("address"), F.col("r").alias("rank"))
 
 
@@ -180,6 +184,8 @@ def _frontier_taint(links: DataFrame, base: DataFrame, max_iter: int) -> DataFra
             break
         steps.append(step)
         delta = step
+    else:
+        raise RuntimeError(f"taint still spreads after {max_iter} rounds; do the links form a cycle?")
     log.info("taint frontier finished after %d rounds", len(steps))
     union = steps[0]
     for s in steps[1:]:
@@ -261,11 +267,14 @@ def chain_walk(nodes: DataFrame) -> DataFrame:
     ``nodes`` (node, next, weight): at most one successor and one predecessor per node.
     Returns (node, last, length, total) for every node: the chain from it to its end,
     the number of nodes on it and the sum of their weights. Rounds grow with the log
-    of the longest chain.
+    of the longest chain. Nodes on a cycle have no end and are left out.
     """
     s = cut_lineage(nodes.select("node", F.col("node").alias("last"), F.col("next"),
                           F.lit(1).alias("length"), F.col("weight").alias("total")))
-    while not s.where(F.col("next").isNotNull()).isEmpty():
+    # Each round doubles the steps taken; after log2(nodes) rounds only cycles still move.
+    for _ in range(s.count().bit_length() + 1):
+        if s.where(F.col("next").isNotNull()).isEmpty():
+            break
         other = s.select(F.col("node").alias("j"), F.col("last").alias("j_last"),
                          F.col("next").alias("j_next"), F.col("length").alias("j_length"),
                          F.col("total").alias("j_total"))
@@ -276,4 +285,4 @@ def chain_walk(nodes: DataFrame) -> DataFrame:
             .cast("bigint").alias("next"),
             (F.col("length") + F.coalesce("j_length", F.lit(0))).alias("length"),
             (F.col("total") + F.coalesce("j_total", F.lit(0))).alias("total")))
-    return s.drop("next")
+    return s.where(F.col("next").isNull()).drop("next")

@@ -129,11 +129,10 @@ ANOMALY_FEATURES = ["log_in", "log_out", "log_value", "log_fee_rate", "log_size"
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unsupervised anomaly score in [0, 1) per transaction from robust z-scores of its shape.
+    """Unsupervised anomaly score in [0, 1) per transaction from z-scores of its shape.
 
-    Each feature is centred on its approximate median and scaled by its approximate
-    inter-quartile range (both from mergeable quantile sketches); the score maps the
-    summed absolute z-scores through x / (1 + x).
+    Each feature is scaled by its standard deviation, which stays above zero as long as
+    any transaction differs; the score maps the summed absolute z-scores through x / (1 + x).
     """
     d = one_per_hash(read_table(spark, data_dir, "tx_documents"), ["inputs", "out", "fee", "size"])
     value = F.aggregate("out", F.lit(0.0), lambda a, o: a + F.coalesce(o.getField("value"),
@@ -146,14 +145,11 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.log1p(F.coalesce(F.try_divide(F.col("fee").cast("double"), F.col("size")),
                            F.lit(0.0))).alias("log_fee_rate"),
         F.log1p(F.coalesce(F.col("size"), F.lit(0)).cast("double")).alias("log_size"))
-    # Three sketch quantiles per feature: a bounded handful of numbers on the Spark driver.
-    stats = f.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c)
-                    for c in ANOMALY_FEATURES]).first()
+    stats = f.agg(*[F.struct(F.avg(c), F.stddev(c)).alias(c) for c in ANOMALY_FEATURES]).first()
     z = None
     for c in ANOMALY_FEATURES:
-        q1, median, q3 = stats[c] if stats[c] else (0.0, 0.0, 0.0)
-        scale = max((q3 or 0.0) - (q1 or 0.0), 1e-6)
-        term = F.abs(F.col(c) - F.lit(median or 0.0)) / F.lit(scale)
+        mean, spread = stats[c]
+        term = F.abs(F.col(c) - F.lit(mean or 0.0)) / F.lit(spread or 1.0)
         z = term if z is None else z + term
     return f.select("hash", (z / (F.lit(1.0) + z)).alias("score"))
 

@@ -153,7 +153,8 @@ def stale_spent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.min("spender_tx_index").alias("spender_tx_index")))
     return (outs.join(spenders, (outs.out_tx_index == spenders.prev_tx_index)
                       & (outs.addr == spenders.addr) & (outs.value == spenders.value))
-            .select("hash", "position", "landed_at", "spender_tx_index"))
+            .groupBy("hash", "position", "landed_at")
+            .agg(F.min("spender_tx_index").alias("spender_tx_index")))
 
 
 def refresh_spent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -538,9 +539,10 @@ spenders AS (
   FROM (SELECT tx_index, unnest(inputs) AS i FROM tx_documents WHERE tx_index IS NOT NULL)
   WHERE i.prev_out.tx_index IS NOT NULL
   GROUP BY i.prev_out.tx_index, i.prev_out.addr, i.prev_out.value)
-SELECT o.hash, o.position, o.landed_at, s.spender_tx_index
+SELECT o.hash, o.position, o.landed_at, min(s.spender_tx_index) AS spender_tx_index
 FROM outs o JOIN spenders s
   ON o.out_tx_index = s.prev_tx_index AND o.addr = s.addr AND o.value = s.value
+GROUP BY o.hash, o.position, o.landed_at
 """
 
 FIRST_FUNDING_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
