@@ -23,8 +23,8 @@ from coinsleuth.operators.graph import connected_components
 from coinsleuth.session import cut_lineage
 
 # Which shingles count as frequent decides the speed alone, never the result.
-FREQUENT_SHINGLES = 200_000
-FREQUENT_FROM = 20
+FREQUENT_SHINGLES = 1_000_000
+FREQUENT_FROM = 8
 SHINGLES_AT_ONCE = 1 << 21
 PAIRED_SETS = 32
 ENOUGH = 1 << 40  # stands for any number of shared shingles
@@ -42,15 +42,18 @@ def extension(n: int) -> int:
 
 
 def frequent_shingles(df: DataFrame, text: str) -> np.ndarray:
-    """Sorted shingles that occur in many documents: the most frequent of a bounded number."""
+    """Sorted shingles that occur in many documents, ``FREQUENT_SHINGLES`` of them at most.
+
+    Every shingle is counted, so the outcome does not depend on how documents are dealt to
+    tasks. Where too many are frequent, the count that makes one so is doubled until they fit.
+    """
     def count(batches):
         waiting, size = [], 0
 
         def counted():
             found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            often = times > 1
-            return pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64),
-                                               "times": times[often]})
+            return pa.RecordBatch.from_pydict({"shingle": found.view(np.int64),
+                                               "times": times.astype(np.int32)})
         for batch in batches:
             for value in batch.column(0):
                 waiting.append(shingle_set(value.as_py()))
@@ -61,10 +64,18 @@ def frequent_shingles(df: DataFrame, text: str) -> np.ndarray:
         if waiting:
             yield counted()
 
-    top = (df.select(text).mapInArrow(count, "shingle long, times long")
-           .groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT_FROM)
-           .orderBy(F.desc("times"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow())
-    return np.sort(top["shingle"].to_numpy().view(np.uint64))
+    often = cut_lineage(df.select(text).mapInArrow(count, "shingle long, times int")
+                        .groupBy("shingle").agg(F.sum("times").alias("times"))
+                        .where(F.col("times") >= FREQUENT_FROM)
+                        .select("shingle", F.floor(F.log2("times")).cast("int").alias("power")))
+    least, room = 64, FREQUENT_SHINGLES
+    for power, there in sorted(often.groupBy("power").count().collect(), reverse=True):
+        room -= there
+        if room < 0:
+            break
+        least = power
+    found = often.where(F.col("power") >= least).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
 
 
 def combinations(shingles: np.ndarray, n: int, wanted: int) -> np.ndarray:
@@ -239,6 +250,8 @@ def verified_links(texts: DataFrame) -> DataFrame:
     return (texts.join(sums.select("group_id", F.greatest(chunks, F.lit(1)).alias("chunks")), "group_id")
             .withColumn("mine", mine).withColumn("block", F.explode(blocks))
             .select("group_id", "block.low", "block.high", "doc_id", "text")
+            # Else the join's dealing by group_id is kept, and one task compares a whole group.
+            .repartition("group_id", "low", "high")
             .groupBy("group_id", "low", "high").applyInArrow(compare, "u long, v long"))
 
 
