@@ -24,7 +24,7 @@ from coinsleuth.session import cut_lineage
 
 # Which shingles count as frequent decides the speed alone, never the result.
 FREQUENT_SHINGLES = 1_000_000
-FREQUENT_FROM = 8
+FREQUENT_FROM = 4
 SHINGLES_AT_ONCE = 1 << 21
 PAIRED_SETS = 32
 ENOUGH = 1 << 40  # stands for any number of shared shingles
@@ -44,16 +44,18 @@ def extension(n: int) -> int:
 def frequent_shingles(df: DataFrame, text: str) -> np.ndarray:
     """Sorted shingles that occur in many documents, ``FREQUENT_SHINGLES`` of them at most.
 
-    Every shingle is counted, so the outcome does not depend on how documents are dealt to
-    tasks. Where too many are frequent, the count that makes one so is doubled until they fit.
+    Most shingles occur once. To keep them out of the shuffle, only those that repeat among
+    ``SHINGLES_AT_ONCE`` neighbours are counted. Where too many are frequent, the count that
+    makes one so is doubled until they fit.
     """
     def count(batches):
         waiting, size = [], 0
 
         def counted():
             found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_pydict({"shingle": found.view(np.int64),
-                                               "times": times.astype(np.int32)})
+            often = times > 1
+            return pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64),
+                                               "times": times[often]})
         for batch in batches:
             for value in batch.column(0):
                 waiting.append(shingle_set(value.as_py()))
@@ -64,7 +66,7 @@ def frequent_shingles(df: DataFrame, text: str) -> np.ndarray:
         if waiting:
             yield counted()
 
-    often = cut_lineage(df.select(text).mapInArrow(count, "shingle long, times int")
+    often = cut_lineage(df.select(text).mapInArrow(count, "shingle long, times long")
                         .groupBy("shingle").agg(F.sum("times").alias("times"))
                         .where(F.col("times") >= FREQUENT_FROM)
                         .select("shingle", F.floor(F.log2("times")).cast("int").alias("power")))
