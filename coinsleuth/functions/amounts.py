@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SATOSHI_PER_BTC = 100_000_000
 BTC = "decimal(20,8)"
+SPACES_AROUND = r"^[\s\p{Z}]+|[\s\p{Z}]+$"  # non-breaking ones included
 
 
 def satoshi_to_btc(c: Column | str, exact: bool = False) -> Column:
@@ -28,16 +29,19 @@ def satoshi_to_btc_double(c: Column | str) -> Column:
     return c / F.lit(float(SATOSHI_PER_BTC))
 
 
-def parse_btc(c: Column | str, require_sign: bool = False, thousands: bool = False) -> Column:
+def parse_btc(c: Column | str, require_sign: bool = False, thousands: bool = False,
+              spaces: bool = False) -> Column:
     """Parse ledger text such as ``+0.5`` or ``-0.0012`` into ``decimal(20,8)``.
 
     Text that is not a plain decimal (optionally signed; with ``require_sign`` the
     sign is mandatory) gives NULL. With ``thousands`` the separators in ``1,234.5``
-    are removed first. A trailing non-breaking space is not a number.
+    are removed first, with ``spaces`` white space around the number, also non-breaking.
     """
     c = F.col(c) if isinstance(c, str) else c
     if thousands:
         c = F.regexp_replace(c, ",", "")
+    if spaces:
+        c = F.regexp_replace(c, SPACES_AROUND, "")
     pattern = r"^[+-][0-9]+(\.[0-9]+)?$" if require_sign else r"^[+-]?[0-9]+(\.[0-9]+)?$"
     return F.when(c.rlike(pattern), c.try_cast(BTC))
 
@@ -46,6 +50,6 @@ def text_to_float(c: Column | str) -> Column:
     """Lenient text to 32-bit float: surrounding white space (Unicode spaces such as a
     scraped non-breaking space included) ignored, NULL if not a number."""
     c = F.col(c) if isinstance(c, str) else c
-    c = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    c = F.regexp_replace(c, SPACES_AROUND, "")
     # A cast alone would also take "1.5d" and "NaN".
     return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("float"))

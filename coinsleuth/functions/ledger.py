@@ -40,17 +40,17 @@ def valid_lines(ledger: DataFrame, balance: bool = False) -> DataFrame:
     """The ledger lines analyses trust, one per distinct (address, transaction, date, amount).
 
     A line is valid when its date parses, its amount is a decimal with or without a sign
-    and it names a transaction;
+    (white space around it is ignored) and it names a transaction;
     ``balance=True`` also requires a balance that parses once the thousands separators
     are removed. Adds ``ts`` (timestamp) and ``amount``
     (and ``balance_btc``) as ``decimal(20,8)``.
     """
     df = (ledger
           .withColumn("ts", parse_timestamp("date"))
-          .withColumn("amount", parse_btc("received_sent"))
+          .withColumn("amount", parse_btc("received_sent", spaces=True))
           .where(F.col("ts").isNotNull() & F.col("amount").isNotNull()
                  & F.col("transaction").isNotNull()))
     if balance:
-        df = (df.withColumn("balance_btc", parse_btc("balance", thousands=True))
+        df = (df.withColumn("balance_btc", parse_btc("balance", thousands=True, spaces=True))
               .where(F.col("balance_btc").isNotNull()))
     return df.dropDuplicates(["address", "transaction", "date", "received_sent"])

@@ -9,6 +9,7 @@ relations go through the transaction as an intermediate node.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,16 +88,17 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def bipartite_hops(sources: DataFrame, member_in: DataFrame, member_out: DataFrame,
-                   max_hops: int) -> DataFrame:
+                   max_hops: int | None) -> DataFrame:
     """Fewest hops from ``sources`` (address) where a hop goes from an input address of a
     transaction to an output address of it.
 
     ``member_in``/``member_out`` are (hash, address) memberships. The hop passes through
-    the transaction, so no address pairs are ever built.
+    the transaction, so no address pairs are ever built. Without ``max_hops`` every address
+    that can be reached is.
     """
     reached = cut_lineage(sources.select("address").distinct().withColumn("hops", F.lit(0)))
     frontier = reached.select("address")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1) if max_hops is None else range(1, max_hops + 1):
         txs = frontier.join(member_in, "address").select("hash").distinct()
         nxt = (txs.join(member_out, "hash").select("address").distinct()
                .join(reached, "address", "left_anti"))
@@ -108,16 +110,17 @@ def bipartite_hops(sources: DataFrame, member_in: DataFrame, member_out: DataFra
     return reached
 
 
-def pagerank(in_by: DataFrame, out_by: DataFrame, damping: float = 0.85,
+def pagerank(in_by: DataFrame, out_by: DataFrame, totals: DataFrame, damping: float = 0.85,
              max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """PageRank over the value-weighted payment graph, computed through transactions.
 
     The weight of a -> b is sum over transactions of in_a * out_b / T (a != b). Since it
     factors through each transaction, rank flows address -> transaction -> address and
     the self share (a paying itself back) is removed exactly, without building pairs.
-    ``in_by``/``out_by`` are (hash, addr, in_value / out_value) with non-NULL addresses.
+    ``in_by``/``out_by`` are (hash, addr, in_value / out_value) with non-NULL addresses;
+    ``totals`` (hash, total_in) also counts inputs without an address.
     """
-    tot_in = in_by.groupBy("hash").agg(F.sum("in_value").alias("T"))
+    tot_in = totals.select("hash", F.col("total_in").alias("T"))
     tot_out = out_by.groupBy("hash").agg(F.sum("out_value").alias("O"))
     inx = (in_by.join(tot_in.where(F.col("T") > 0), "hash").join(tot_out, "hash")
            .join(out_by.withColumnRenamed("out_value", "self_out"), ["hash", "addr"], "left")
@@ -193,8 +196,7 @@ def _frontier_taint(links: DataFrame, base: DataFrame, max_iter: int) -> DataFra
     return union.groupBy("tx_index").agg(F.sum("d").alias("taint"))
 
 
-def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
-                    collapse_share: float = 0.3) -> DataFrame:
+def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000) -> DataFrame:
     """Solve taint = base + W * taint over the funding DAG.
 
     ``edges`` (tx_index, prev_tx_index, w): transaction ``tx_index`` takes share ``w`` of
@@ -207,9 +209,6 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
     in a number of rounds logarithmic in the chain length. Only those junction
     transactions then go through frontier propagation, whose rounds follow the longest
     path counted in junctions; the collapsed chains are filled in with one join.
-    Collapsing pays only when chains are long, so it is used when the share of
-    single-parent transactions whose parent also has a single parent reaches
-    ``collapse_share``; otherwise the frontier runs on the whole graph.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     e = cut_lineage(edges.select(F.col("tx_index").alias("child"),
@@ -220,16 +219,10 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
                        F.first("w").alias("W"))
                   .where(F.col("n") == 1)
                   .select(F.col("child").alias("node"), "anc", "W"))
-    shares = (single.join(single.select(F.col("node").alias("parent_node")),
-                          F.col("anc") == F.col("parent_node"), "left")
-              .agg(F.count(F.lit(1)).alias("n"), F.count("parent_node").alias("linked"))
-              .first())
-    if not shares["n"] or shares["linked"] < collapse_share * shares["n"]:
-        links = cut_lineage(e.repartition(parts, "parent"))
-        return _frontier_taint(links, base, max_iter).where(F.col("taint") != 0)
     chain = cut_lineage(single.join(b, "node", "left")
                  .select("node", "anc", F.coalesce("b", F.lit(0.0)).alias("B"), "W"))
-    for _ in range(64):
+    # After log2(nodes) rounds only nodes on or behind a cycle still move.
+    for _ in range(chain.count().bit_length() + 1):
         hop = chain.select(F.col("node").alias("a_node"), F.col("anc").alias("a_anc"),
                            F.col("B").alias("a_B"), F.col("W").alias("a_W"))
         joined = chain.join(hop, F.col("anc") == F.col("a_node"), "left")
@@ -239,6 +232,7 @@ def propagate_taint(edges: DataFrame, base: DataFrame, max_iter: int = 100000,
             "node", F.coalesce("a_anc", "anc").alias("anc"),
             (F.col("B") + F.col("W") * F.coalesce("a_B", F.lit(0.0))).alias("B"),
             (F.col("W") * F.coalesce("a_W", F.lit(1.0))).alias("W")))
+    chain = cut_lineage(chain.join(chain.select(F.col("node").alias("anc")), "anc", "left_anti"))
     # Junction equations: a parent inside a collapsed chain is replaced by its anchor.
     into_junctions = (e.join(chain.select(F.col("node").alias("child")), "child", "left_anti")
                       .join(chain.select(F.col("node").alias("parent"), F.col("anc").alias("p_anc"),

@@ -10,16 +10,13 @@ from coinsleuth import schemas
 from coinsleuth.functions.ledger import MARKER
 from coinsleuth.operators import collect as C
 from coinsleuth.session import cut_lineage, run_dir
-from coinsleuth.sources.files import read_table, write_json_feed, write_quoted_csv
+from coinsleuth.sources.files import read_table, write_json_feed, write_json_texts, write_quoted_csv
 
 LEDGER_COLUMNS = ["date", "amount", "balance", "transaction"]
 TX_PAGE_COLUMNS = ["address", "amount"]
 ROUND1_FEEDS = ("ledger", "balance", "reports")
 ROUND2_FEEDS = ("tx", "tx_page")
 
-BALANCE_BODY = T.StructType([f for f in schemas.BALANCE.fields if f.name != "landed_at"])
-REPORT_BODY = T.ArrayType(T.StructType([f for f in schemas.REPORT.fields
-                                        if f.name != "landed_at"]))
 TX_BODY = T.StructType([f for f in schemas.TRANSACTION.fields if f.name != "landed_at"])
 
 
@@ -179,22 +176,23 @@ def collect_addresses(spark: SparkSession, data_dir: str, landing: str | None =
     return sum1.unionByName(sum2)
 
 
+def json_documents(body: F.Column) -> F.Column:
+    """The texts of a body's documents: the elements of an array, or the object itself.
+
+    White space between fields goes, so that each text is one line; all fields stay.
+    """
+    body = F.when(F.ltrim(body).startswith("["), body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    return F.from_json(body, "array<string>")
+
+
 def land(landing: str, pages1: DataFrame, pages2: DataFrame, ledger_rows: DataFrame) -> None:
     """Write the landing sets: CSV for tables, JSON records for documents."""
     write_quoted_csv(ledger_rows.select("date", F.col("amount").alias("received/sent"), "balance",
                                         "transaction", F.col("key").alias("address")),
                      f"{landing}/ledger")
-    bal = pages1.where(F.col("feed") == "balance").select(
-        F.from_json("body", BALANCE_BODY).alias("d"), "landing_name").select("d.*", "landing_name")
-    write_json_feed(bal, f"{landing}/balance")
-    rep = (pages1.where(F.col("feed") == "reports")
-           .select(F.explode(F.from_json("body", REPORT_BODY)).alias("d"), "landing_name")
-           .select("d.*", "landing_name"))
-    write_json_feed(rep, f"{landing}/reports")
-    tx = (pages2.where(F.col("feed") == "tx")
-          .select(parse_transaction(F.col("body")).alias("d"), "landing_name")
-          .select("d.*", "landing_name"))
-    write_json_feed(tx, f"{landing}/tx")
+    for feed, pages in (("balance", pages1), ("reports", pages1), ("tx", pages2)):
+        write_json_texts(pages.where(F.col("feed") == feed)
+                         .select(F.explode(json_documents(F.col("body")))), f"{landing}/{feed}")
     tx_rows = C.extract_html_table(pages2.where(F.col("feed") == "tx_page"), TX_PAGE_COLUMNS, 0,
                                    keep=["key", "landing_name"])
     write_quoted_csv(tx_rows.select(F.col("key").alias("txid"), "address", "amount",

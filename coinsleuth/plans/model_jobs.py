@@ -125,7 +125,8 @@ def address_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("address", F.col("score").cast("double").alias("score"), "in_holdout")
 
 
-ANOMALY_FEATURES = ["log_in", "log_out", "log_value", "log_fee_rate", "log_size"]
+ANOMALY_FEATURES = ["log_in", "log_out", "log_value", "log_fee_rate", "log_size",
+                    "hour_rarity"]
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +134,15 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each feature is scaled by its standard deviation, which stays above zero as long as
     any transaction differs; the score maps the summed absolute z-scores through x / (1 + x).
+    Timing counts by how few transactions fall in the same hour of the day.
     """
-    d = one_per_hash(read_table(spark, data_dir, "tx_documents"), ["inputs", "out", "fee", "size"])
+    d = one_per_hash(read_table(spark, data_dir, "tx_documents"), ["inputs", "out", "fee", "size", "time"])
+    d = d.withColumn("hour", F.coalesce(F.floor(F.pmod("time", F.lit(86400)) / 3600), F.lit(-1)))
+    hours = d.groupBy("hour").agg((-F.log(F.count("*"))).alias("hour_rarity"))
     value = F.aggregate("out", F.lit(0.0), lambda a, o: a + F.coalesce(o.getField("value"),
                                                                        F.lit(0)).cast("double"))
-    f = d.select(
-        "hash",
+    f = d.join(F.broadcast(hours), "hour").select(  # 25 hours at most
+        "hash", "hour_rarity",
         F.log1p(F.coalesce(F.size("inputs"), F.lit(0))).alias("log_in"),
         F.log1p(F.coalesce(F.size("out"), F.lit(0))).alias("log_out"),
         F.log1p(value).alias("log_value"),

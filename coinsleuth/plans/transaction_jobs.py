@@ -200,7 +200,7 @@ def merge_spent(target: DataFrame, all_docs: DataFrame) -> DataFrame:
     now_spent = F.col("new_spender").isNotNull() | F.coalesce("copy_spent", F.lit(False))
     spent = F.when(F.col("spent") == F.lit(True), F.lit(True)).when(now_spent, F.lit(True)) \
         .otherwise(F.col("spent"))
-    posterior = F.coalesce(F.col("tx_index_transacao_posterior"), F.col("new_spender"))
+    posterior = F.least("tx_index_transacao_posterior", "new_spender")
     return m.select("id_transacao", "position", spent.alias("spent"),
                     posterior.alias("tx_index_transacao_posterior"))
 
@@ -683,6 +683,6 @@ SELECT coalesce(t.id_transacao, e.hash) AS id_transacao,
        CASE WHEN t.spent THEN true
             WHEN e.new_spender IS NOT NULL OR coalesce(e.copy_spent, false) THEN true
             ELSE t.spent END AS spent,
-       coalesce(t.post, e.new_spender) AS tx_index_transacao_posterior
+       least(t.post, e.new_spender) AS tx_index_transacao_posterior
 FROM target t FULL JOIN evidence e ON t.id_transacao = e.hash AND t.position = e.position
 """

@@ -46,7 +46,7 @@ def read_ledger_csv(spark: SparkSession, folder: str, glob: str = "*.csv",
             .csv(folder))
 
 
-def read_json_feed(spark: SparkSession, folder: str, glob: str = "*.json",
+def read_json_feed(spark: SparkSession, folder: str, glob: str = "*",
                    schema: T.StructType | None = None) -> DataFrame:
     """Landed JSON documents of one feed; a top-level array yields one row per element.
 
@@ -85,6 +85,11 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "append") -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def write_json_texts(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Land JSON documents given as text, one a line, with every field they came with."""
+    df.write.mode(mode).text(path)
+
+
 def write_json_feed(df: DataFrame, path: str, mode: str = "append") -> None:
     """Land JSON records as they are, NULL fields kept, many records per file."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)

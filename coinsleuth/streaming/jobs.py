@@ -88,7 +88,7 @@ def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint
 
 def valid_stream_lines(df: DataFrame) -> DataFrame:
     return (df.withColumn("ts", parse_timestamp("date"))
-            .withColumn("amount", parse_btc("received_sent"))
+            .withColumn("amount", parse_btc("received_sent", spaces=True))
             .where(F.col("ts").isNotNull() & F.col("amount").isNotNull()
                    & F.col("transaction").isNotNull()))
 

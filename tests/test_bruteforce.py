@@ -121,7 +121,7 @@ def test_pagerank_matches_dense_power_iteration(spark, sf001, docs):
             if o.addr:
                 outs[o.addr] += o.value or 0
         nodes |= set(ins) | set(outs)
-        total = sum(ins.values())
+        total = sum(i.prev_out.value or 0 for i in d.inputs or [] if i.prev_out)
         if total <= 0:
             continue
         for a, va in ins.items():
@@ -241,7 +241,7 @@ def test_peel_chains_on_a_made_up_chain(spark):
     assert got == [(1, 4, 4, 40 / 1e8)]
 
 
-def test_taint_chain_collapsing_matches_plain_propagation(spark):
+def test_taint_through_long_chains_matches_recursion(spark):
     from coinsleuth.operators import graph as G
     # A made-up funding DAG: a long single-parent chain feeding a junction.
     edges = [(i + 1, i, 0.9) for i in range(1, 40)] + [(100, 40, 0.5), (100, 7, 0.25),
@@ -249,12 +249,21 @@ def test_taint_chain_collapsing_matches_plain_propagation(spark):
     base = [(1, 1.0), (7, 0.1), (100, 0.05)]
     e = spark.createDataFrame(edges, "tx_index long, prev_tx_index long, w double")
     b = spark.createDataFrame(base, "tx_index long, b double")
-    collapsed = {r.tx_index: r.taint for r in G.propagate_taint(e, b, collapse_share=0.0)
-                 .collect()}
-    plain = {r.tx_index: r.taint for r in G.propagate_taint(e, b, collapse_share=2.0).collect()}
-    assert set(collapsed) == set(plain)
-    for t, v in plain.items():
-        assert collapsed[t] == pytest.approx(v, rel=1e-12)
+    got = {r.tx_index: r.taint for r in G.propagate_taint(e, b).collect()}
+
+    def taint(t):
+        return dict(base).get(t, 0.0) + sum(w * taint(p) for c, p, w in edges if c == t)
+
+    assert got == {t: pytest.approx(taint(t), rel=1e-12) for t in {1} | {c for c, _, _ in edges}}
+
+
+def test_taint_leaves_out_untainted_cycles(spark):
+    from coinsleuth.operators import graph as G
+    # Made-up links: 5 and 6 fund each other, which only damaged captures show.
+    e = spark.createDataFrame([(2, 1, 0.5), (5, 6, 1.0), (6, 5, 1.0), (7, 6, 1.0), (3, 2, 1.0)],
+                              "tx_index long, prev_tx_index long, w double")
+    b = spark.createDataFrame([(1, 1.0)], "tx_index long, b double")
+    assert {r.tx_index: r.taint for r in G.propagate_taint(e, b).collect()} == {1: 1.0, 2: 0.5, 3: 0.5}
 
 
 def test_cluster_flows_aggregate_address_flows_between_clusters(spark, sf001):

@@ -37,7 +37,7 @@ def test_landing_round_trip_feeds_the_lake(spark):
     ledger_records = summary.where(F.col("feed") == "ledger").agg(F.sum("records")).first()[0]
     assert ledger_records > 0 and ledger.count() == ledger_records
     assert ledger.where(F.col("received/sent").startswith("+")).count() > 0
-    tx = read_json_feed(spark, os.path.join(landing, "tx"), "*.json", schemas.TRANSACTION)
+    tx = read_json_feed(spark, os.path.join(landing, "tx"), schema=schemas.TRANSACTION)
     tx_records = summary.where(F.col("feed") == "tx").agg(F.sum("records")).first()[0]
     assert tx.count() == tx_records
     lake = Lake(spark, tempfile.mkdtemp(prefix="lake-"), "t_roundtrip_")

@@ -1,9 +1,12 @@
 """Hand-written rows for inputs that are easy to get wrong. All values are made up."""
 
+from pyspark.sql import functions as F
+
 from coinsleuth.functions.amounts import text_to_float
 from coinsleuth.functions.ledger import valid_lines
 from coinsleuth.operators.graph import chain_walk
-from coinsleuth.plans.collection_jobs import record_count
+from coinsleuth.plans.collection_jobs import json_documents, record_count
+from coinsleuth.sources.files import read_address_seeds
 
 
 def test_only_numbers_become_floats(spark):
@@ -13,9 +16,9 @@ def test_only_numbers_become_floats(spark):
 
 
 def test_amounts_without_a_sign_are_valid(spark):
-    rows = [("a", "t", "2024-01-01 00:00:00", amount) for amount in ("0.5", "-0.5", "+0.5", "x", None)]
+    rows = [("a", "t", "2024-01-01 00:00:00", amount) for amount in ("0.5", "-0.5", "+0.5", " +0.25\u00a0", "x", "0 5", None)]
     df = spark.createDataFrame(rows, "address string, transaction string, date string, received_sent string")
-    assert sorted(float(r.amount) for r in valid_lines(df).collect()) == [-0.5, 0.5, 0.5]
+    assert sorted(float(r.amount) for r in valid_lines(df).collect()) == [-0.5, 0.25, 0.5, 0.5]
 
 
 def test_a_cycle_has_no_end(spark):
@@ -30,3 +33,16 @@ def test_records_of_a_page(spark):
               ("html", None, 0)]
     df = spark.createDataFrame(bodies, "format string, body string, records int")
     assert df.where(record_count(df.format, df.body) != df.records).count() == 0
+
+
+def test_landed_documents_keep_fields_unknown_to_any_schema(spark):
+    bodies = [('{"address": "a",\n "n_tx": 3, "new": {"x": [1]}}',), ('[{"id": "1", "votes": 2}, {"id": "2"}]',),
+              ("{broken",), (None,)]
+    df = spark.createDataFrame(bodies, "body string")
+    assert [r[0] for r in df.select(F.explode(json_documents(df.body))).collect()] == [
+        '{"address":"a","n_tx":3,"new":{"x":[1]}}', '{"id":"1","votes":2}', '{"id":"2"}']
+
+
+def test_seed_files_keep_quotes_and_separators(spark, tmp_path):
+    (tmp_path / "seeds.csv").write_text('address\n1abc\n"a;b"\n"say \\"x\\""\n')
+    assert [r.address for r in read_address_seeds(spark, str(tmp_path)).collect()] == ["1abc", "a;b", 'say "x"']
