@@ -2,7 +2,8 @@
 
 The model holds how often each language uses a word and each n-gram of letters. A known
 word counts by its own frequencies. An unseen word backs off to its longest n-grams of
-which any is known.
+which any is known. A language learned from few words gains nothing by that: what it has
+not seen is as unlikely as in any other language, and what it has seen counts for less.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinsleuth.llm.columns import with_python_columns
-from coinsleuth.llm.training_rows import bounded_sample
+from coinsleuth.llm.training_rows import sample_of_each
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
+FEW_USES = 1_000  # a language with so many uses in all has its frequencies halved
 UNKNOWN = "und"
 
 
@@ -42,7 +44,9 @@ class LanguageModel:
         self.scores = np.zeros_like(uses)
         for n in range(LONGEST_GRAM + 1):
             rows = level == n
-            self.scores[rows] = np.log((uses[rows] + 0.5) / (uses[rows].sum(axis=0) + 1))
+            total = uses[rows].sum(axis=0)
+            unseen = 0.5 / (total.max(initial=0) + 1)
+            self.scores[rows] = np.log(uses[rows] / (total + FEW_USES) + unseen)
         self.rows = {key: i for i, key in enumerate(counts)}
         self.unseen: dict[str, list[int]] = {}
         self.cached_words = cached_words
@@ -82,13 +86,13 @@ class LanguageModel:
 
 
 def train_language_model(df: DataFrame, text: str = "text", lang: str = "lang",
-                         sample_rows: int = 5_000, vocabulary: int = 100_000) -> LanguageModel:
-    """Learn from rows with a language: from about ``sample_rows`` of them, spread by doc_id.
+                         rows_per_language: int = 1_250, vocabulary: int = 100_000) -> LanguageModel:
+    """Learn from about ``rows_per_language`` rows of each language, or all it has if fewer.
 
     The model keeps the ``vocabulary`` most used words and n-grams; others back off.
     """
-    rows = bounded_sample(df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-                          .select("doc_id", text, lang), sample_rows)
+    rows = sample_of_each(df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+                          .select("doc_id", text, lang), rows_per_language, lang)
 
     def count(batches):
         counts: dict[str, Counter] = defaultdict(Counter)

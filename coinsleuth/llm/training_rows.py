@@ -17,3 +17,14 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     if there <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(rows / there * (1 << 30)))
+
+
+def sample_of_each(df: DataFrame, rows: int, group: str, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows of each ``group``, or all it has if fewer, picked by a hash of ``key``.
+
+    Rows without a group are left out. The number of groups must fit in memory.
+    """
+    there = df.groupBy(group).agg(F.count("*").alias("rows_there"))
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30))
+    return (df.join(F.broadcast(there), group)
+            .where(place < F.lit(float(rows << 30)) / F.col("rows_there")).select(df.columns))

@@ -106,6 +106,16 @@ def test_held_out_languages(spark, documents, odd_rows):
     assert identify_languages(odd_rows, untaught).select("lang_pred").distinct().count() == 1
 
 
+def test_a_rare_language_is_learned_and_takes_no_other(spark, documents):
+    taught, held = documents.where(~held_out()), documents.where(held_out())
+    for rows in (1, 3):
+        spanish = taught.where("lang = 'es'").orderBy("doc_id").limit(rows)
+        model = train_language_model(taught.where("lang != 'es'").unionByName(spanish), rows_per_language=50)
+        found = identify_languages(held, model).collect()
+        assert np.mean([r.lang == r.lang_pred for r in found if r.lang != "es"]) > 0.97
+        assert np.mean([r.lang == r.lang_pred for r in found if r.lang == "es"]) > 0.9
+
+
 def test_held_out_quality(spark, documents, sf001, odd_rows):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").selectExpr("doc_id", "quality AS label")
     model = train_quality_model(documents, labels.where(~held_out()))
