@@ -21,6 +21,7 @@ from coinsleuth.llm.columns import with_python_columns
 from coinsleuth.llm.training_rows import sample_of_each
 
 WORD = re.compile(r"[^\W\d_]+")
+LETTERS = r"[\p{L}\p{Nl}\p{No}]"  # for Spark: finds a text in which WORD finds a word
 LONGEST_GRAM = 4
 FEW_USES = 1_000  # a language with so many uses in all has its frequencies halved
 UNKNOWN = "und"

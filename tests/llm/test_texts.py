@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from coinsleuth.llm.bpe import encode_texts, load_tokenizer
 from coinsleuth.llm.chat_format import conversation_digests, format_conversations, read_conversations
 from coinsleuth.llm.language_id import identify_languages, train_language_model
@@ -116,6 +118,16 @@ def test_a_rare_language_is_learned_and_takes_no_other(spark, documents):
         assert np.mean([r.lang == r.lang_pred for r in found if r.lang == "es"]) > 0.9
 
 
+def test_documents_without_any_known_language_stay(spark):
+    rows = [(1, "plain words", None), (2, "日本語", None), (3, " 12 _-\n", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == set(rows[:2])
+    one = docs.withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    kept = corpus_pipeline.keep_known_languages(spark, one, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, "en"), (2, "en")}
+
+
 def test_held_out_quality(spark, documents, sf001, odd_rows):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").selectExpr("doc_id", "quality AS label")
     model = train_quality_model(documents, labels.where(~held_out()))
