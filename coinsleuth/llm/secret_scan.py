@@ -8,6 +8,7 @@ each of its bytes in a row, so the longest match ends with the row.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,12 +26,16 @@ class Rule:
     Lengths belong in ``least``: counted repeats of several rules multiply the states.
 
     No other match of the rule may begin between a match's start and its first end.
+
+    ``rest`` is a regular expression for what follows a match and belongs to it. It is tried
+    at matches alone, so it adds no states.
     """
 
     name: str
     pattern: str
     least: int = 1
     ignore_case: bool = False
+    rest: str = ""
 
 
 ASSIGNMENT = Rule(
@@ -39,13 +44,19 @@ ASSIGNMENT = Rule(
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", least=16)
 # The first end comes after six characters, so that ordinary words seldom report one.
 HEX_KEY = Rule("hex", r"[0-9a-f]{6,}", least=19)
+# A key reaches to its END line, however its lines are broken or quoted. Without one, it is
+# the lines of base64 that follow, with the last, shorter one if the text ends there.
+KEY_BODY = (
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info): ?[^\s\\]++)*+"
+    r"(?:(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]++(?=\s*\Z))?)?")
 RULES = (
     ASSIGNMENT,
     ACCESS_KEY,
     HEX_KEY,
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", least=36),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", least=10),
-    Rule("private_key", r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----", rest=KEY_BODY),
 )
 
 
@@ -57,6 +68,7 @@ class Scanner:
         trees = [parse(r.pattern, r.ignore_case) for r in rules]
         self.forward = compile_trees(trees, anywhere=True)
         self.alone = [compile_trees([t], anywhere=True) for t in trees]
+        self.rest = [re.compile(r.rest.encode()) for r in rules]
         self.backward = [compile_trees([mirrored(t)], anywhere=False) for t in trees]
 
     def start_of(self, rule: int, data: bytes, end: int, floor: int) -> int | None:
@@ -101,6 +113,8 @@ class Scanner:
             if start is not None:
                 floor[rule] = last
                 if last - first + 1 >= self.rules[rule].least:
+                    if rest := self.rest[rule].match(data, last):
+                        floor[rule] = last = rest.end()
                     found.append((start, rule, last))
 
         for i, byte in enumerate(data, 1):

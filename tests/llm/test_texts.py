@@ -78,6 +78,27 @@ def test_secrets_of_a_table_and_redaction(spark, odd_rows):
     assert find_secrets(made.limit(0)).count() == 0
 
 
+def test_private_keys_go_with_their_bodies(spark):
+    # Not real keys: random letters between the lines that mark a key.
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("ABCxyz019+/", k=n)) for n in (64, 64, 64, 21)]
+    lines[-1] += "=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123", ""]
+    whole = [gap.join([begin, *more, *lines, end]) for gap in ("\n", "\r\n", r"\n", " ", '",\n  "')
+             for more in ([], locked)]
+    texts = [f"é {key}\nwords after" for key in whole] + [f"é {whole[0]}\n{whole[1]}\nwords after"]
+    cut_off = ["\n".join([begin, *more, *lines[:n]]) for more in ([], locked) for n in (1, 3, 4)]
+    texts += [f"é {key}\nwords after" for key in cut_off] + [f"é {cut_off[0]}\nAB9"]
+    texts += [f"é {begin}\nwords after"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in find_secrets(df, redact=True).orderBy("doc_id").collect()]
+    want = [f"é {REDACTED}\nwords after"] * len(texts)
+    want[len(whole)] = f"é {REDACTED}\n{REDACTED}\nwords after"
+    want[-2] = f"é {REDACTED}"
+    assert got == want
+
+
 def test_conversations_round_trip(spark):
     rows = [(1, 0, "user", "a <|end|> b"), (1, 1, "user", r"<\|more|> <\\|"), (1, 2, "assistant", None),
             (1, 3, "assistant", "ends with <"), (1, 3, "assistant", "ends with <"), (1, None, None, "|x"),
