@@ -4,6 +4,7 @@ Data vectors are grouped by their nearest pivot. A summary of each cell (its rad
 the distances of the members nearest to the pivot) bounds every query's scores there: from
 below for its k best so far, from above for any member. A query goes only to cells whose
 upper bound reaches its k-th lower bound, and meets their members in blocks of bounded size.
+Queries are dealt into parts of bounded size too, and each part meets all members by itself.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from coinsleuth.llm.training_rows import bounded_sample
 from coinsleuth.session import cut_lineage
 
+SCORES_AT_ONCE = 1 << 21
+
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.array(column.flatten(), dtype=np.float64).reshape(len(column), width)
@@ -41,18 +44,18 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def top_k(queries: DataFrame, data: DataFrame, k: int = 10, pivots: int = 64,
-          block_rows: int = 8192) -> DataFrame:
+          block_rows: int = 8192, query_rows: int = 32_768) -> DataFrame:
     """The ``k`` rows of ``data`` with the highest inner product for each row of ``queries``.
 
     Both tables hold id (unique, long) and vector (array of whole numbers as doubles); rows
     with null vectors or elements must be gone. A query never finds its own id, and finds
     only vectors of its own length. Returns query_id, rank (from 1), id and score; ties go
     to smaller ids, and fewer than ``k`` rows come back where there are fewer. Other columns
-    are ignored.
+    are ignored. A task holds about ``block_rows`` rows of ``data`` and ``query_rows`` queries.
     """
     widths = [r.width for r in data.select(F.size("vector").alias("width")).distinct().collect()]
     found = [_top_k_of_width(*[t.where(F.size("vector") == w).select("id", "vector")
-                               for t in (queries, data)], w, k, pivots, block_rows)
+                               for t in (queries, data)], w, k, pivots, block_rows, query_rows)
              for w in widths if w]
     if not found:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
@@ -63,7 +66,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 10, pivots: int = 64,
 
 
 def _top_k_of_width(queries: DataFrame, data: DataFrame, width: int, k: int, pivots: int,
-                    block_rows: int) -> DataFrame:
+                    block_rows: int, query_rows: int) -> DataFrame:
     chosen = bounded_sample(data, pivots, "id").select("vector").collect()
     centres = np.unique(np.array([r.vector for r in chosen]).reshape(-1, width), axis=0)
     if not len(centres):
@@ -116,12 +119,14 @@ def _top_k_of_width(queries: DataFrame, data: DataFrame, width: int, k: int, piv
         q_ids, ids = asked["id"].to_numpy(), held["id"].to_numpy()
         out = []
         if len(q_ids) and len(ids):
-            scores = exact_products(matrix(asked["vector"].combine_chunks(), width),
-                                    matrix(held["vector"].combine_chunks(), width))
-            for q_id, row in zip(q_ids, scores):
-                other = ids != q_id
-                best = best_of(row[other], ids[other], k)
-                out.append((np.full(len(best), q_id), ids[other][best], row[other][best]))
+            q = matrix(asked["vector"].combine_chunks(), width)
+            data = matrix(held["vector"].combine_chunks(), width)
+            step = max(1, SCORES_AT_ONCE // len(ids))
+            for at in range(0, len(q), step):
+                for q_id, row in zip(q_ids[at:at + step], exact_products(q[at:at + step], data)):
+                    other = ids != q_id
+                    best = best_of(row[other], ids[other], k)
+                    out.append((np.full(len(best), q_id), ids[other][best], row[other][best]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "id", "score"), columns)))
 
@@ -130,8 +135,12 @@ def _top_k_of_width(queries: DataFrame, data: DataFrame, width: int, k: int, piv
         if len(cells) else F.create_map(F.lit(0), F.lit(1))
     members = placed.select("id", "vector", "cell",
                             F.pmod(F.xxhash64("id"), sizes[F.col("cell")]).cast("int").alias("block"))
-    asked = queries.mapInArrow(route, "id long, vector array<double>, cell int, block int")
-    found = (asked.groupBy("cell", "block").cogroup(members.groupBy("cell", "block"))
+    parts = max(1, -(-queries.count() // query_rows))
+    members = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = (queries.mapInArrow(route, "id long, vector array<double>, cell int, block int")
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")))
+    together = ["cell", "block", "part"]
+    found = (asked.groupBy(*together).cogroup(members.groupBy(*together))
              .applyInArrow(solve, "query_id long, id long, score long"))
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select(

@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from coinsleuth.llm import top_k as top_k_module
 from coinsleuth.llm.decontaminate import benchmark_leaks
 from coinsleuth.llm.ngram_join import similar_groups
 from coinsleuth.llm.sharding import balanced_shards
@@ -89,6 +90,24 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(df, df.limit(0)).count() == 0
 
 
+def test_queries_meet_data_in_parts_of_bounded_size(spark, monkeypatch):
+    """All queries go to the only cell; a task that got more than its part would stop."""
+    def few(queries, data, whole=top_k_module.exact_products):
+        assert len(queries) * len(data) <= 600
+        return whole(queries, data)
+
+    rng = np.random.Generator(np.random.PCG64(3))
+    vectors = rng.integers(-50, 50, (300, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors.astype(float))],
+                               "id long, vector array<double>")
+    monkeypatch.setattr(top_k_module, "exact_products", few)
+    monkeypatch.setattr(top_k_module, "SCORES_AT_ONCE", 600)
+    got = {tuple(r) for r in top_k(df, df, k=3, pivots=1, block_rows=100, query_rows=70).collect()}
+    scores = vectors @ vectors.T
+    assert got == {(q, k + 1, int(i), int(scores[q, i])) for q in range(300) for k, i in enumerate(
+        [i for i in np.lexsort((np.arange(300), -scores[q])) if i != q][:3])}
+
+
 def test_shards_are_balanced_and_gapless(spark):
     df = spark.range(1000).select(F.col("id"), (F.col("id") % 97 + 1).alias("size"), F.lit("x").alias("slot"))
     rows = balanced_shards(df, "size", ["id"], 8).orderBy("id").collect()
