@@ -80,10 +80,11 @@ FEATURES = ["l_moves", "l_receipts", "l_sends", "l_received", "l_sent", "l_days"
             "t_avg_spend_outputs", "t_payers"]
 
 
-def address_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_features(spark: SparkSession, data_dir: str, everyone: DataFrame | None = None) -> DataFrame:
+    """Features of each address of ``everyone``, else of the ledger; zeros where nothing is known."""
     lines = read_table(spark, data_dir, "ledger_lines")
     docs = one_per_hash(read_table(spark, data_dir, "tx_documents"), ["inputs", "out"])
-    everyone = lines.select("address").distinct()
+    everyone = lines.select("address").distinct() if everyone is None else everyone
     f = (everyone.join(ledger_features(lines), "address", "left")
          .join(document_features(docs), "address", "left"))
     return f.fillna(0.0, subset=FEATURES)
@@ -161,14 +162,15 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def scam_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a report's normalised scam category from its addresses' behaviour.
 
-    Features of a report are the means of its reported addresses' features. A random
+    Features of a report are the means of its reported addresses' features, which are zeros
+    for an address in neither the ledger nor the transaction documents. A random
     forest is trained on 70% of reports; returns each report's predicted category,
     the known category and whether it was held out.
     """
     entries = report_entries(read_table(spark, data_dir, "abuse_reports")).where(
         F.col("id").isNotNull() & F.col("scamCategory").isNotNull())
     cat = (entries.groupBy("id").agg(F.min(F.upper(F.trim("scamCategory"))).alias("category")))
-    feats = address_features(spark, data_dir)
+    feats = address_features(spark, data_dir, entries.select("address").distinct())
     per_report = (entries.select("id", "address").distinct().join(feats, "address")
                   .groupBy("id").agg(*[F.avg(c).alias(c) for c in FEATURES]))
     data = (per_report.join(cat, "id").withColumn("in_holdout", in_holdout("id")))
