@@ -64,7 +64,7 @@ def ledger_pages(resp: DataFrame, feed_catalog: DataFrame) -> DataFrame:
     prefix = F.broadcast(ledger_prefix(feed_catalog))
     pages = resp.where(F.col("status") == 200).join(prefix, F.col("url").startswith(
         F.col("url_prefix")))
-    rest = F.substring(F.col("url"), F.length("url_prefix") + 1, 1 << 20)
+    rest = F.substring(F.col("url"), F.length("url_prefix") + 1, F.length("url"))
     return pages.withColumn("address", F.regexp_extract(rest, r"^([^?]*)", 1)).drop("url_prefix")
 
 

@@ -55,3 +55,11 @@ def test_every_request_is_a_row_even_when_missing(spark, sf001):
     missing = summary.where(F.col("status").isNull())
     assert missing.count() > 0
     assert missing.where((F.col("pages") != 0) | (F.col("records") != 0)).count() == 0
+
+
+def test_addresses_of_long_urls_are_whole(spark):
+    """A made-up URL of more than a million characters."""
+    long = "a" * (1 << 20) + "b"
+    pages = spark.createDataFrame([("http://x.example/" + long + "?page=2", 200)], "url string, status int")
+    catalog = spark.createDataFrame([("ledger", "http://x.example/")], "feed string, url_prefix string")
+    assert collection_jobs.ledger_pages(pages, catalog).first().address == long
