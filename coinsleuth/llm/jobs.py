@@ -12,6 +12,7 @@ from coinsleuth.llm.decontaminate import benchmark_leaks
 from coinsleuth.llm.language_id import identify_languages, train_language_model
 from coinsleuth.llm.ngram_join import similar_groups
 from coinsleuth.llm.quality import score_quality, train_quality_model
+from coinsleuth.llm.repeated_text import remove_repeats
 from coinsleuth.llm.secret_scan import ACCESS_KEY, ASSIGNMENT, HEX_KEY, find_secrets
 from coinsleuth.llm.sharding import balanced_shards
 from coinsleuth.llm.top_k import top_k
@@ -126,3 +127,11 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_groups(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once strings of 50 bytes that an earlier one has are cut."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r.end - r.start)
+    return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
