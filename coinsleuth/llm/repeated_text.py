@@ -18,9 +18,10 @@ from coinsleuth.llm.suffix_order import equal_to_previous, suffix_order, word_of
 from coinsleuth.session import cut_lineage
 
 RUN = 16
+CACHED_WINDOWS = 1 << 15  # keys are computed for so many windows at a time
 BLOCK_BYTES = 4 << 20
 # A key in so many blocks is frequent: its windows meet by their whole content instead.
-FREQUENT_BLOCKS = 64
+FREQUENT_BLOCKS = 512
 PIECE_WINDOWS = 1024
 NO_TEXT = 255  # a byte that UTF-8 never uses
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -32,25 +33,30 @@ def hashes(text: np.ndarray, length: int) -> np.ndarray:
     count = len(text) - length + 1
     total = np.zeros(count, np.uint64)
     for at in word_offsets(length):
-        total ^= total >> np.uint64(31)
+        total ^= total >> np.uint64(32)
         total *= _MIX[1]
-        total += words[at:at + count] * _MIX[0]
-    return mixed(total)
+        total ^= words[at:at + count]
+    total *= _MIX[0]
+    total ^= total >> np.uint64(32)
+    total *= _MIX[1]
+    return total
 
 
 def window_keys(text: np.ndarray, length: int) -> np.ndarray:
     """The key of the window at each position: the least hash of the runs inside."""
-    least, width, covered = hashes(text, RUN), length - RUN + 1, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return mixed(least)
+    keys = np.empty(len(text) - length + 1, np.uint64)
+    for start in range(0, len(keys), CACHED_WINDOWS):
+        least, covered = hashes(text[start:start + CACHED_WINDOWS + length - 1], RUN), 1
+        while covered < length - RUN + 1:
+            step = min(covered, length - RUN + 1 - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        keys[start:start + CACHED_WINDOWS] = least
+    return keys
 
 
 def buckets(keys: np.ndarray, count: int) -> np.ndarray:
-    """Equal parts of the range of keys; the lowest bit of a key does not count."""
-    return ((keys >> np.uint64(1)) // np.uint64(2**63 // count + 1)).astype(np.int64)
+    return (mixed(keys) % np.uint64(count)).astype(np.int64)
 
 
 def pack(values: np.ndarray | bytes) -> bytes:
@@ -74,48 +80,58 @@ class Block:
             self.owner = np.repeat(np.arange(len(ids)), self.sizes)[:len(self.keys)]
             self.whole = self.ends[self.owner] - np.arange(len(self.keys)) >= length
 
-    def distinct_keys(self) -> np.ndarray:
-        """The sorted keys of the block; the lowest bit is set where several texts have one."""
-        first = np.append(True, (self.keys[1:] != self.keys[:-1]) | (self.owner[1:] != self.owner[:-1])
-                          | ~self.whole[:-1]) & self.whole if len(self.keys) else self.whole
-        keys, owner = self.keys[first] | np.uint64(1), self.owner[first]
-        order = np.argsort(keys, kind="stable")
-        keys, owner = keys[order], owner[order]
-        start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
-        end = np.append(start[1:], len(keys)) - 1
-        return keys[start] - (owner[start] == owner[end]) if len(keys) else keys
-
-    def pieces(self, shared: list[bytes]) -> tuple[np.ndarray, ...]:
+    def distinct_keys(self, count: int) -> tuple[np.ndarray, ...]:
+        """The keys of the block by bucket, whether several of its texts have each, and the buckets."""
+        new = (self.keys[1:] != self.keys[:-1]) | (self.owner[1:] != self.owner[:-1]) | ~self.whole[:-1]
+        first = np.flatnonzero(np.append(True, new)[:len(self.keys)] & self.whole)
+        first = first[np.argsort(self.keys[first], kind="stable")]
+        keys, owner = self.keys[first], self.owner[first]
+        start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        several = owner[start] != owner[np.append(start[1:], len(keys)) - 1][:len(start)]
+        bucket = buckets(keys[start], count)
+        order = np.argsort(bucket, kind="stable")
+        return keys[start][order], several[order], bucket[order]
+
+    def pieces(self, shared: list[dict], count: int) -> tuple[np.ndarray, ...]:
         """Runs of neighbouring windows of one shared key: their key, first window and number.
 
-        ``shared`` holds keys, the lowest bit set for frequent ones.
+        ``shared`` holds, by bucket, a bit for each distinct key: do several texts have it? A
+        second bit marks the frequent ones.
         """
-        shared = np.sort(np.frombuffer(b"".join(shared), np.uint64))
+        known, _, bucket = self.distinct_keys(count)
+        several, frequent = np.zeros(len(known), bool), np.zeros(len(known), bool)
+        parts = {b: slice(i, j) for b, i, j in by_bucket(bucket)}
+        for part in shared:
+            here = parts[part["bucket"]]
+            for flags, column in ((several, "several"), (frequent, "frequent")):
+                flags[here] = bits(part[column], here.stop - here.start)
+        order = np.flatnonzero(several)[np.argsort(known[several])]
+        known, frequent = known[order], frequent[order]
         there = np.flatnonzero(self.whole)
-        if not len(shared) or not len(there):
+        if not len(known) or not len(there):
             return self.keys[:0], there[:0], there[:0]
-        place = np.searchsorted(shared, self.keys[there] & ~np.uint64(1))
-        place = np.minimum(place, len(shared) - 1)
-        found = shared[place] | np.uint64(1) == self.keys[there] | np.uint64(1)
-        there, frequent = there[found], (shared[place[found]] & np.uint64(1)).astype(bool)
+        # Neighbours mostly have one key, which is looked up once.
         keys = self.keys[there]
-        if frequent.any():
-            keys[frequent] = hashes(self.text, self.length)[there[frequent]]
-        if not len(there):
-            return keys, there, there
-        new = np.append(True, (keys[1:] != keys[:-1]) | (np.diff(there) != 1)
-                        | (np.diff(self.owner[there]) != 0))
-        start = np.flatnonzero(new)
+        run = np.append(True, keys[1:] != keys[:-1])
+        place = np.minimum(np.searchsorted(known, keys[run]), len(known) - 1)
+        found = known[place] == keys[run]
+        number = np.cumsum(run) - 1
+        there, often = there[found[number]], (frequent[place] & found)[number][found[number]]
+        keys = self.keys[there]
+        if often.any():
+            keys[often] = hashes(self.text, self.length)[there[often]]
+        new = (keys[1:] != keys[:-1]) | (np.diff(there) != 1) | (np.diff(self.owner[there]) != 0)
+        start = np.flatnonzero(np.append(True, new)[:len(keys)])
         inside = np.arange(len(there)) - np.repeat(start, np.diff(np.append(start, len(there))))
         start = np.flatnonzero(inside % PIECE_WINDOWS == 0)
         return keys[start], there[start], np.diff(np.append(start, len(there)))
 
-    def distinct_pieces(self, shared: list[bytes], count: int) -> tuple[np.ndarray, ...]:
+    def distinct_pieces(self, shared: list[dict], count: int) -> tuple[np.ndarray, ...]:
         """Each piece's place in the list of different pieces, that list by bucket, and the buckets.
 
         The list names the piece's first occurrence, which is in the block's first text to have it.
         """
-        keys, first, windows = self.pieces(shared)
+        keys, first, windows = self.pieces(shared, count)
         data, known, number = self.text.tobytes(), {}, np.empty(len(first), np.int64)
         more = self.length - 1
         for i, (at, size) in enumerate(zip(first.tolist(), windows.tolist())):
@@ -128,6 +144,10 @@ class Block:
         return first, windows, place[number], chosen[order], bucket[order]
 
 
+def bits(packed: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).astype(bool)
+
+
 def by_bucket(bucket: np.ndarray) -> list[tuple[int, int, int]]:
     """(bucket, start, end) of each stretch of equal values."""
     start = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else bucket
@@ -166,33 +186,39 @@ def packed_blocks(df: DataFrame, text: str) -> DataFrame:
 
 
 def shared_keys(blocks: DataFrame, length: int, count: int) -> DataFrame:
-    """Per block, those of its keys that several texts have: (block, shared array<binary>)."""
+    """Per block and bucket, a bit for each of its distinct keys: do several texts have it?
+
+    Keys are compared by 32 bits besides their bucket. A chance match costs some work later on, and
+    changes nothing else.
+    """
     def report(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                keys = Block(row["ids"], row["sizes"], row["packed"], length).distinct_keys()
-                parts = by_bucket(buckets(keys, count))
+                keys, several, bucket = Block(row["ids"], row["sizes"], row["packed"], length).distinct_keys(count)
+                parts = by_bucket(bucket)
+                keys = (keys >> np.uint64(16)).astype(np.uint32)
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([row["block"]] * len(parts), pa.int64()),
                     "bucket": pa.array([b for b, _, _ in parts], pa.int32()),
-                    "keys": pa.array([keys[i:j].tobytes() for _, i, j in parts], pa.binary())})
+                    "keys": pa.array([keys[i:j].tobytes() for _, i, j in parts], pa.binary()),
+                    "several": pa.array([np.packbits(several[i:j]).tobytes() for _, i, j in parts], pa.binary())})
 
     def compare(rows: pa.Table) -> pa.Table:
         data = rows["keys"].to_pylist()
-        sizes = np.array([len(d) // 8 for d in data])
-        keys = np.frombuffer(b"".join(data), np.uint64)
-        names, number, times = np.unique(keys | np.uint64(1), return_inverse=True, return_counts=True)
-        several = np.zeros(len(names), bool)
-        several[number[(keys & np.uint64(1)).astype(bool)]] = True
-        found = (several | (times > 1))[number]
-        marked = (names - (times < FREQUENT_BLOCKS))[number]
-        return pa.table({"block": rows["block"], "shared": pa.array(
-            [marked[j - n:j][found[j - n:j]].tobytes() for j, n in zip(np.cumsum(sizes), sizes)], pa.binary())})
-
-    return (blocks.mapInArrow(report, "block long, bucket int, keys binary")
-            .groupBy("bucket").applyInArrow(compare, "block long, shared binary")
-            .where(F.octet_length("shared") > 0)
-            .groupBy("block").agg(F.collect_list("shared").alias("shared")))
+        sizes = [len(d) // 4 for d in data]
+        _, number, times = np.unique(np.frombuffer(b"".join(data), np.uint32),
+                                     return_inverse=True, return_counts=True)
+        inside = np.concatenate([bits(s, n) for s, n in zip(rows["several"].to_pylist(), sizes)])
+        several = (np.bincount(number, inside) > 0) | (times > 1)
+        ends = np.cumsum(sizes)[:-1]
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], **{
+            name: pa.array([np.packbits(part).tobytes() for part in np.split(flags[number], ends)], pa.binary())
+            for name, flags in (("several", several), ("frequent", times >= FREQUENT_BLOCKS))}})
+
+    flags = F.struct("bucket", "several", "frequent")
+    return (blocks.mapInArrow(report, "block long, bucket int, keys binary, several binary")
+            .groupBy("bucket").applyInArrow(compare, "block long, bucket int, several binary, frequent binary")
+            .groupBy("block").agg(F.collect_list(flags).alias("shared")))
 
 
 def earlier_windows(blocks: DataFrame, length: int, count: int) -> DataFrame:
@@ -266,14 +292,13 @@ def remove_repeats(df: DataFrame, length: int = 50, text: str = "text") -> DataF
                 if len(first):
                     sizes = windows[chosen]
                     starts = np.cumsum(sizes) - sizes
-                    bits = np.concatenate([np.unpackbits(np.frombuffer(f["earlier"], np.uint8),
-                                                         count=int(sizes[i:j].sum()))
-                                           for f, (_, i, j) in zip(row["found"], by_bucket(bucket))])
+                    earlier = np.concatenate([bits(f["earlier"], int(sizes[i:j].sum()))
+                                              for f, (_, i, j) in zip(row["found"], by_bucket(bucket))])
                     # Later texts of the block lose the whole piece to the first that has it.
                     owner = block.owner[first]
                     later = np.repeat(owner != owner[chosen][place], windows)
                     at = np.repeat(first, windows) + spread(windows)
-                    at = at[later | bits[np.repeat(starts[place], windows) + spread(windows)].astype(bool)]
+                    at = at[later | earlier[np.repeat(starts[place], windows) + spread(windows)]]
                     np.add.at(edge, at, 1)
                     np.add.at(edge, at + length, -1)
                 gone = np.cumsum(edge[:-1]) > 0
