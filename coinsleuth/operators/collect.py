@@ -8,8 +8,6 @@ and failed responses stay visible as rows.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,30 +82,30 @@ def follow_pagination(starts: DataFrame, responses: DataFrame, max_pages: int |
     ``starts`` has ``start_url``. Returns (start_url, page_no, url, status, body,
     next_url). A link to an uncaptured url ends the listing; no url is visited twice
     in one listing, so every listing ends. ``max_pages`` cuts listings where that is wanted.
+
+    Only urls are followed, and each round doubles the pages known of every listing. Bodies are
+    joined once, at the end.
     """
-    def captured():
-        return responses.select(F.col("url").alias("p_url"), F.col("status").alias("p_status"),
-                                F.col("body").alias("p_body"), F.col("next_url").alias("p_next"))
-
-    named = ["start_url", "page_no", "url", "status", "body", "next_url"]
-    pages = cut_lineage(starts.join(captured(), F.col("start_url") == F.col("p_url"))
-                 .select("start_url", F.lit(1).alias("page_no"), "p_url", "p_status", "p_body",
-                         "p_next").toDF(*named))
-    frontier = pages.select("start_url", F.col("next_url").alias("link"))
-    for page_no in range(2, max_pages + 1) if max_pages else itertools.count(2):
-        seen = pages.select(F.col("start_url").alias("s_start"), F.col("url").alias("s_url"))
-        nxt = (frontier.where(F.col("link").isNotNull())
-               .join(captured(), F.col("link") == F.col("p_url"))
-               .join(seen, (F.col("start_url") == F.col("s_start")) & (F.col("p_url") == F.col("s_url")),
-                     "left_anti")
-               .select("start_url", F.lit(page_no).alias("page_no"), "p_url", "p_status",
-                       "p_body", "p_next").toDF(*named))
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+    urls = cut_lineage(responses.select("url", F.col("next_url").alias("link")))
+    leap = urls.where(F.col("link").isNotNull()).join(urls.select(F.col("url").alias("link")), "link", "left_semi")
+    found = cut_lineage(starts.join(urls.select(F.col("url").alias("start_url")), "start_url", "left_semi")
+                        .select("start_url", F.lit(1).alias("page_no"), F.col("start_url").alias("url")))
+    known, length = found.count(), 1
+    while max_pages is None or length < max_pages:
+        further = found.join(leap, "url").select(
+            "start_url", (F.col("page_no") + length).alias("page_no"), F.col("link").alias("url"))
+        # A listing that comes back to a page keeps its first visit.
+        found = cut_lineage(found.unionByName(further).groupBy("start_url", "url")
+                            .agg(F.min("page_no").alias("page_no")))
+        before, known, length = known, found.count(), 2 * length
+        if known == before:
             break
-        pages = cut_lineage(pages.unionByName(nxt))
-        frontier = nxt.select("start_url", F.col("next_url").alias("link"))
-    return pages
+        leap = cut_lineage(leap.join(leap.select(F.col("url").alias("link"), F.col("link").alias("further")), "link")
+                           .select("url", F.col("further").alias("link")))
+    if max_pages is not None:
+        found = found.where(F.col("page_no") <= max_pages)
+    return (found.join(responses, "url")
+            .select("start_url", "page_no", "url", "status", "body", "next_url"))
 
 
 def listing_starts(responses: DataFrame) -> DataFrame:

@@ -139,6 +139,8 @@ class Lake:
         write to a bucket; rows with a NULL key are spread by their other columns.
         """
         self.ensure_database(layer)
+        if self.exists(layer, table):
+            df = self._fitted(df, layer, table)
         if self.buckets <= 0:
             bucket_keys = None
         if bucket_keys:
@@ -149,6 +151,22 @@ class Lake:
             w = w.bucketBy(self.buckets, *bucket_keys).sortBy(*bucket_keys)
         w.option("path", self.path(layer, table)).saveAsTable(self.name(layer, table))
 
+    def _fitted(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """``df`` with the columns of the table, which first takes on those that only ``df`` has.
+
+        Older rows hold NULL there, as new rows do in columns that did not land.
+        """
+        there = self.scan(layer, table).schema
+        known = {f.name.lower() for f in there.fields}
+        new = [f for f in df.schema.fields if f.name.lower() not in known]
+        if new:
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({added})")
+            there = self.scan(layer, table).schema
+        landed = {c.lower() for c in df.columns}
+        return df.select(*[F.col(f"`{f.name}`") if f.name.lower() in landed
+                           else F.lit(None).cast(f.dataType).alias(f.name) for f in there.fields])
+
     def create_or_merge(self, df: DataFrame, layer: str, table: str,
                         merge: Merge | None) -> None:
         """Write everything when the table is new; otherwise append what ``merge`` lets in."""

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from coinsleuth import schemas
 from coinsleuth.functions.ledger import MARKER
 from coinsleuth.operators import collect as C
+from coinsleuth.operators.json_fields import field_inventory
 from coinsleuth.session import cut_lineage, run_dir
 from coinsleuth.sources.files import read_table, write_json_feed, write_json_texts, write_quoted_csv
 
@@ -122,6 +123,17 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes"))
 
 
+def reply_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the captured JSON replies carry, so that new, vanished or retyped ones are seen."""
+    cat = feeds(spark, data_dir)
+    both = responses(spark, data_dir).unionByName(read_table(spark, data_dir, "case_responses"))
+    replies = (C.feed_of_url(both.where(F.col("status") == 200), cat)
+               .join(F.broadcast(cat.where(F.col("format") == "json").select("feed")), "feed"))
+    return field_inventory(replies, "body", "feed", "fetched_at").select(
+        "feed", "path", "type", "occurrences", "records", F.col("first_seen").alias("first_fetched"),
+        F.col("last_seen").alias("last_fetched"))
+
+
 def record_count(fmt: F.Column, body: F.Column) -> F.Column:
     """Landed records in one page: table rows for HTML, elements for a JSON array, 1 for an
     object, none for a missing or malformed body."""
@@ -151,18 +163,15 @@ def collect_round(req: DataFrame, resp: DataFrame) -> tuple[DataFrame, DataFrame
                                           "landing_name"), "start_url")
 
 
-def collect_addresses(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """Two collection rounds from the seed list to landing files, with a summary per request.
+def collect(keys: DataFrame, resp: DataFrame, cat: DataFrame, landing: str) -> DataFrame:
+    """Two collection rounds from addresses (``key``) to landing files, with a summary per request.
 
-    Round 1 fetches each seed's ledger, balance and reports; round 2 fetches the
+    Round 1 fetches each address's ledger, balance and reports; round 2 fetches the
     document and page of every transaction found on the round-1 ledger pages.
     Ledger and transaction-page rows land as quoted CSV, JSON bodies as JSON records,
     one landing set per feed.
     """
-    landing = landing or run_dir(spark, "collect_addresses")
-    cat, resp = feeds(spark, data_dir), responses(spark, data_dir)
-    req1 = C.build_requests(seed_keys(spark, data_dir), cat.where(F.col("feed").isin(*ROUND1_FEEDS)),
-                            "address")
+    req1 = C.build_requests(keys, cat.where(F.col("feed").isin(*ROUND1_FEEDS)), "address")
     sum1, pages1 = collect_round(req1, resp)
     pages1 = cut_lineage(pages1.where(F.col("status") == 200))
     ledger_rows = C.extract_html_table(pages1.where(F.col("feed") == "ledger"), LEDGER_COLUMNS, 0,
@@ -171,11 +180,16 @@ def collect_addresses(spark: SparkSession, data_dir: str, landing: str | None =
               .select(F.col("transaction").alias("key")).distinct())
     req2 = C.build_requests(hashes, cat.where(F.col("feed").isin(*ROUND2_FEEDS)), "hash")
     sum2, pages2 = collect_round(req2, resp)
-    pages2 = pages2.where(F.col("status") == 200)
-    land(landing, pages1, pages2, ledger_rows)
+    land(landing, pages1, pages2.where(F.col("status") == 200), ledger_rows)
     return sum1.unionByName(sum2)
 
 
+def collect_addresses(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """Collect everything captured about the seed addresses; one summary row per request."""
+    landing = landing or run_dir(spark, "collect_addresses")
+    return collect(seed_keys(spark, data_dir), responses(spark, data_dir), feeds(spark, data_dir), landing)
+
+
 def json_documents(body: F.Column) -> F.Column:
     """The texts of a body's documents: the elements of an array, or the object itself.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinsleuth.functions.ledger import drop_marker_rows
 from coinsleuth.operators import bronze as B
 from coinsleuth.operators.lake import BRONZE, SILVER, Lake, keyed, stamp_load_date
 from coinsleuth.operators.silver import silver_balances as to_silver_balances
@@ -267,6 +268,27 @@ def refresh_lake_second_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def lost_movements(lines: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Landed movements (address, transaction) that the cleaned ledger does not hold.
+
+    ``loaded_for`` names the smallest address whose row of the same transaction did get in, and so
+    may have kept this one out; without one the transaction is missing altogether.
+    """
+    landed = (drop_marker_rows(lines).where(F.col("date").isNotNull() & (F.col("transaction") != ""))
+              .groupBy("address", "transaction").agg(F.min("landed_at").alias("first_landed")))
+    there = cleaned.select(F.col("endereco_transacao").alias("address"), F.col("id_transacao").alias("transaction"))
+    loaded = there.groupBy("transaction").agg(F.min("address").alias("loaded_for"))
+    return (landed.join(there, ["address", "transaction"], "left_anti").join(loaded, "transaction", "left")
+            .select("address", "transaction", "first_landed", "loaded_for"))
+
+
+def ledger_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements that two days of incremental ledger loads lose, and which address got in instead."""
+    lake = new_lake(spark, "ledger_load_gaps")
+    lines = read_table(spark, data_dir, "ledger_lines")
+    for day, landing in ((DAY1, landed_before(lines, DAY1)), (DAY2, lines)):
+        _refresh_chain(lake, landing, B.LEDGER, day)
+    return lost_movements(lines, lake.scan(SILVER, B.LEDGER))
 
 
 # DuckDB statements of the raw and cleaned tables, over the captured tables by name.
@@ -469,3 +491,21 @@ UNION ALL SELECT 'silver', 'transactiondetailoutput', (SELECT count(*) FROM o1),
                  (SELECT count(*) FROM o_all WHERE hash IS NULL
                     OR hash NOT IN (SELECT hash FROM o1 WHERE hash IS NOT NULL))
 """
+
+LEDGER_LOAD_GAPS_SQL = r"""
+WITH day1 AS (SELECT * FROM ledger_lines WHERE landed_at < TIMESTAMP '2024-07-01'),
+raw AS (
+  SELECT * FROM day1
+  UNION ALL
+  SELECT * FROM ledger_lines WHERE "transaction" IS NOT NULL
+    AND "transaction" NOT IN (SELECT "transaction" FROM day1 WHERE "transaction" IS NOT NULL)),
+loaded AS (SELECT DISTINCT address, "transaction" FROM raw WHERE date <> 'Element'),
+landed AS (
+  SELECT address, "transaction", min(landed_at) AS first_landed FROM ledger_lines
+  WHERE "transaction" <> '' AND date <> 'Element' GROUP BY ALL)
+SELECT address, "transaction", first_landed,
+       (SELECT min(l.address) FROM loaded l WHERE l."transaction" = landed."transaction") AS loaded_for
+FROM landed
+WHERE NOT EXISTS (SELECT 1 FROM loaded l
+                  WHERE l.address = landed.address AND l."transaction" = landed."transaction")
+"""

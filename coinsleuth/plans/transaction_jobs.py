@@ -117,11 +117,12 @@ def spend_references(all_docs: DataFrame) -> DataFrame:
 
 
 def unspent_outputs(all_docs: DataFrame) -> DataFrame:
-    outs = (outputs(all_docs.where(F.col("tx_index").isNotNull()))
+    """Outputs no document spends; address and value come from the earliest copy that has the output."""
+    first = F.min_by(F.struct("addr", "value"), F.struct("landed_at", "hash"))
+    outs = (outputs(all_docs.where(F.col("tx_index").isNotNull()), extra=["landed_at"])
             .groupBy("tx_index", "position")
-            .agg(F.first("addr", ignorenulls=True).alias("addr"),
-                 F.first("value", ignorenulls=True).alias("value"),
-                 F.max("has_spender").alias("has_spender")))
+            .agg(first.alias("first"), F.max("has_spender").alias("has_spender"))
+            .select("tx_index", "position", "first.addr", "first.value", "has_spender"))
     refs = spend_references(all_docs).select(
         F.col("prev_tx_index").alias("tx_index"), "addr", "value").distinct()
     return (outs.where(~F.col("has_spender"))
@@ -339,15 +340,31 @@ def counterparty_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tx_count"))
 
 
+def held_outputs(all_docs: DataFrame) -> DataFrame:
+    """(addr, hold): seconds from each output to the first transaction that spends it.
+
+    A transaction spends an output that one of its inputs names, or that any copy of the output links
+    to it. Captured links are often missing or stale, so an output without one can still be spent.
+    """
+    d = one_per_hash(all_docs, ["time", "inputs", "out"]).where(F.col("time").isNotNull())
+    outs = outputs(d, extra=["time"]).where(F.col("addr").isNotNull()).select(
+        "hash", "position", "tx_index", "addr", "value", "time")
+    named = (inputs(d, extra=["time"]).where(F.col("prev_tx_index").isNotNull())
+             .groupBy(F.col("prev_tx_index").alias("tx_index"), "addr", "value")
+             .agg(F.min("time").alias("named_at")))
+    times = (d.where(F.col("tx_index").isNotNull())
+             .groupBy(F.col("tx_index").alias("spender")).agg(F.min("time").alias("spent_at")))
+    linked = (outputs(all_docs.where(F.col("hash").isNotNull())).where(F.col("spender").isNotNull())
+              .select("hash", "position", "spender").distinct().join(times, "spender")
+              .groupBy("hash", "position").agg(F.min("spent_at").alias("linked_at")))
+    spent_at = F.least("named_at", "linked_at")
+    return (outs.join(named, ["tx_index", "addr", "value"], "left").join(linked, ["hash", "position"], "left")
+            .where(spent_at.isNotNull()).select("addr", (spent_at - F.col("time")).alias("hold")))
+
+
 def output_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address: how long received outputs were held before the spending transaction."""
-    d = docs(spark, data_dir, ["time", "out"])
-    times = (d.where(F.col("tx_index").isNotNull() & F.col("time").isNotNull())
-             .groupBy(F.col("tx_index").alias("spender")).agg(F.min("time").alias("spender_time")))
-    held = (outputs(d.where(F.col("time").isNotNull()), extra=["time"])
-            .where(F.col("addr").isNotNull() & F.col("spender").isNotNull())
-            .join(times, "spender")
-            .select("addr", (F.col("spender_time") - F.col("time")).alias("hold")))
+    held = held_outputs(documents(spark, data_dir))
     stats = held.groupBy("addr").agg(F.count(F.lit(1)).alias("spent_outputs"),
                                      F.min("hold").alias("min_hold_s"),
                                      F.max("hold").alias("max_hold_s"))
@@ -640,13 +657,24 @@ FROM paid p GROUP BY p.addr, p.month
 """
 
 HOLDING_TIMES_SQL = "WITH " + ONE_PER_HASH_SQL + r""",
-times AS (SELECT tx_index AS spender, min(time) AS spender_time FROM d
-          WHERE tx_index IS NOT NULL AND time IS NOT NULL GROUP BY tx_index),
+outs AS (
+  SELECT hash, tx_index, time, pos, out[pos].addr AS addr, out[pos].value AS value
+  FROM (SELECT hash, tx_index, time, out, unnest(range(1, len(out) + 1)) AS pos FROM d WHERE time IS NOT NULL)
+  WHERE out[pos].addr IS NOT NULL),
+named AS (
+  SELECT i.prev_out.tx_index AS tx_index, i.prev_out.addr AS addr, i.prev_out.value AS value,
+         min(time) AS at
+  FROM (SELECT time, unnest(inputs) AS i FROM d WHERE time IS NOT NULL) GROUP BY ALL),
+linked AS (
+  SELECT l.hash, l.pos, min(u.time) AS at
+  FROM (SELECT hash, pos, out[pos].spending_outpoints[1].tx_index AS spender
+        FROM (SELECT hash, out, unnest(range(1, len(out) + 1)) AS pos FROM tx_documents
+              WHERE hash IS NOT NULL)) l
+  JOIN d u ON u.tx_index = l.spender AND u.time IS NOT NULL GROUP BY ALL),
 held AS (
-  SELECT e.addr AS addr, t.spender_time - x.time AS hold
-  FROM (SELECT time, unnest(out) AS e FROM d WHERE time IS NOT NULL) x
-  JOIN times t ON t.spender = x.e.spending_outpoints[1].tx_index
-  WHERE x.e.addr IS NOT NULL)
+  SELECT o.addr, least(n.at, l.at) - o.time AS hold
+  FROM outs o LEFT JOIN named n USING (tx_index, addr, value) LEFT JOIN linked l USING (hash, pos)
+  WHERE n.at IS NOT NULL OR l.at IS NOT NULL)
 SELECT addr AS address, count(*) AS spent_outputs, quantile_disc(hold, 0.5) AS median_hold_s,
        min(hold) AS min_hold_s, max(hold) AS max_hold_s
 FROM held GROUP BY addr

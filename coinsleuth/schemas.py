@@ -109,6 +109,8 @@ TABLES = {
     "tag_replies": TAG_REPLY,
     "web_responses": RESPONSE,
     "feed_catalog": FEED,
+    "case_seeds": SEED,
+    "case_responses": RESPONSE,
 }
 
 # Landing-file forms (without the capture time), as collection jobs write them.

@@ -27,7 +27,7 @@ def read_address_seeds(spark: SparkSession, path: str) -> DataFrame:
     """The investigator's address list: ``;``-separated CSV with a header."""
     return (spark.read.schema(schemas.SEED)
             .option("header", True).option("sep", ";")
-            .option("quote", '"').option("escape", "\\")
+            .option("quote", '"').option("escape", "\\").option("charToEscapeQuoteEscaping", "\\")
             .csv(path))
 
 
@@ -58,6 +58,31 @@ def read_json_feed(spark: SparkSession, folder: str, glob: str = "*",
     return reader.json(folder)
 
 
+def with_found_fields(declared: T.DataType, found: T.DataType) -> T.DataType:
+    """``declared`` plus the fields that only ``found`` has, at any depth."""
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(with_found_fields(declared.elementType, found.elementType))
+    if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
+        return declared
+    there = {f.name: f.dataType for f in found.fields}
+    names = {f.name.lower() for f in declared.fields}
+    known = [T.StructField(f.name, with_found_fields(f.dataType, there.get(f.name, f.dataType)))
+             for f in declared.fields]
+    return T.StructType(known + [f for f in found.fields if f.name.lower() not in names])
+
+
+def read_whole_json(spark: SparkSession, folder: str, declared: T.StructType) -> DataFrame:
+    """Landed JSON documents with every field they carry; ``declared`` fields keep their types."""
+    return read_json_feed(spark, folder, schema=with_found_fields(declared, read_json_feed(spark, folder).schema))
+
+
+def write_address_seeds(seeds: DataFrame, path: str) -> None:
+    """Write an address list in the form that ``read_address_seeds`` reads, to the character."""
+    (seeds.select("address").write.option("header", True).option("sep", ";").option("quoteAll", True)
+     .option("escape", "\\").option("charToEscapeQuoteEscaping", "\\")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_ledger_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet form of the ledger, whose timestamps may be legacy INT96 values.
 

@@ -66,24 +66,27 @@ def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int =
 
 def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint: str,
                         day: dt.date) -> DataFrame:
-    """Ingest streamed documents into a raw table, one row per hash (earliest copy in its batch).
+    """Ingest streamed documents into a raw table and return the earliest copy of each hash.
 
-    Each batch keeps, per new non-NULL hash, its earliest copy and appends it,
-    partitioned by load date. Hashes already stored are skipped, so replays are no-ops.
+    Each batch appends, partitioned by load date, its earliest copy of every non-NULL hash that the
+    table lacks or only has from later on. Files may arrive in any order, so a hash can have several
+    versions there; readers take the earliest. A replayed batch adds nothing.
     """
+    earliest = F.min_by(F.struct("tx_index", "landed_at"), F.struct("landed_at", "tx_index")).alias("c")
+
     def batch(df: DataFrame, epoch: int) -> None:
-        first = (df.where(F.col("hash").isNotNull())
-                 .groupBy("hash").agg(F.min_by(F.struct("tx_index", "landed_at"),
-                                               F.struct("landed_at", "tx_index")).alias("c"))
-                 .select("hash", "c.tx_index", "c.landed_at")
-                 .withColumn(LOAD_DATE, F.lit(day)))
+        first = (df.where(F.col("hash").isNotNull()).groupBy("hash").agg(earliest)
+                 .select("hash", "c.tx_index", "c.landed_at").withColumn(LOAD_DATE, F.lit(day)))
         if _table_exists(df.sparkSession, table):
-            first = first.join(df.sparkSession.read.parquet(table).select("hash"), "hash",
-                               "left_anti")
+            there = df.sparkSession.read.parquet(table).select(
+                F.col("hash").alias("known"), F.col("landed_at").alias("since"))
+            first = first.join(there, (F.col("hash") == F.col("known"))
+                               & (F.col("since") <= F.col("landed_at")), "left_anti")
         _append(first, table, LOAD_DATE)
 
     _run(read_stream(spark, source, schemas.TRANSACTION), batch, checkpoint)
-    return spark.read.parquet(table)
+    return (spark.read.parquet(table).groupBy("hash", LOAD_DATE).agg(earliest)
+            .select("hash", "c.tx_index", "c.landed_at", LOAD_DATE))
 
 
 def valid_stream_lines(df: DataFrame) -> DataFrame:

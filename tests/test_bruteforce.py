@@ -1,5 +1,6 @@
 """Jobs without a SQL statement, checked against small in-memory computations."""
 
+import datetime as dt
 from collections import defaultdict, deque
 
 import numpy as np
@@ -12,7 +13,9 @@ from coinsleuth.functions.addresses import reported_addresses
 from coinsleuth.operators.quantiles import kth_smallest
 from coinsleuth.operators.sequence import with_previous
 from coinsleuth.plans import balance_jobs, graph_jobs, ledger_jobs, transaction_jobs
+from coinsleuth.session import run_dir
 from coinsleuth.sources.files import read_table
+from coinsleuth.streaming.jobs import ingest_transactions
 from tests.compare import duck
 
 
@@ -224,23 +227,51 @@ def test_balance_changes_match_pandas(spark, sf001):
     assert got == expected
 
 
-def test_peel_chains_on_a_made_up_chain(spark):
-    def doc(t, prev, big_to, small=10, big=100):
-        return {"hash": f"h{t}", "tx_index": t, "landed_at": None,
-                "inputs": [{"prev_out": {"addr": "x", "value": 1000, "spent": True,
-                                         "tx_index": prev, "spending_outpoints": []}}],
-                "out": [{"addr": "y", "value": big, "spent": True, "tx_index": t,
-                         "spending_outpoints": [{"tx_index": big_to}] if big_to else []},
-                        {"addr": "z", "value": small, "spent": False, "tx_index": t,
-                         "spending_outpoints": []}]}
-    rows = [doc(1, 0, 2), doc(2, 1, 3), doc(3, 2, 4), doc(4, 3, None), doc(7, 6, 8),
-            doc(8, 7, None)]
+def made_up_document(index, takes, pays, time=0, landed=1, links=()):
+    """``takes``: (funding tx_index, addr, value) per input; ``pays``: (addr, value) per output."""
+    spenders = [*links, *[None] * (len(pays) - len(links))]
+    return {"hash": f"h{index}", "tx_index": index, "time": time, "landed_at": dt.datetime(2024, 1, landed),
+            "inputs": [{"prev_out": {"addr": a, "value": v, "tx_index": t}} for t, a, v in takes],
+            "out": [{"addr": a, "value": v, "tx_index": index,
+                     "spending_outpoints": [{"tx_index": s}] if s else []}
+                    for (a, v), s in zip(pays, spenders)]}
+
+
+def test_peel_chains_follow_inputs_not_stale_links(spark):
+    def peel(index, source, taken, larger, link=None):
+        return made_up_document(index, [(source, "x", taken)], [("y", larger), ("z", 10)], links=[link])
+    rows = [peel(1, 0, 999, 400), peel(2, 1, 400, 300, link=77), peel(3, 2, 300, 200), peel(4, 3, 200, 10),
+            peel(5, 4, 10, 9),  # both outputs of 4 are equal, so none is the larger
+            peel(9, 3, 200, 100),  # spends the same output as 4, which has the smaller tx_index
+            peel(20, 1, 10, 5, link=3),  # spends the smaller output
+            peel(30, 29, 7, 6), peel(31, 30, 6, 5)]  # too short
     df = spark.createDataFrame(rows, schemas.TRANSACTION)
     got = [(r.start_tx_index, r.end_tx_index, r.length, r.total_peeled_btc)
            for r in graph_jobs.find_peel_chains(df).collect()]
     assert got == [(1, 4, 4, 40 / 1e8)]
 
 
+def test_outputs_are_held_until_their_first_spender(spark):
+    rows = [made_up_document(1, [], [("a", 5), ("a", 6), ("b", 7), ("c", 8)], time=100),
+            # A later copy knows which transaction spends the output to c, whose input lacks its address.
+            made_up_document(1, [], [("a", 5), ("a", 6), ("b", 7), ("c", 8)], time=100, landed=9,
+                             links=[None, None, None, 4]),
+            made_up_document(2, [(1, "a", 5)], [], time=130), made_up_document(3, [(1, "a", 5)], [], time=120),
+            made_up_document(4, [(1, None, 8)], [], time=150), made_up_document(5, [(1, "b", 7)], [], time=None)]
+    held = transaction_jobs.held_outputs(spark.createDataFrame(rows, schemas.TRANSACTION))
+    assert sorted(tuple(r) for r in held.collect()) == [("a", 20), ("c", 50)]
+
+
+def test_ingest_keeps_the_earliest_copy_whatever_the_order_of_files(spark):
+    base = run_dir(spark, "test-ingest")
+    found = None
+    for landed in (5, 9, 2, 7):
+        rows = [made_up_document(i, [], [], landed=landed + i % 2) for i in range(3)]
+        spark.createDataFrame(rows, schemas.TRANSACTION).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        found = ingest_transactions(spark, f"{base}/in", f"{base}/table", f"{base}/progress", dt.date(2025, 1, 1))
+    assert sorted((r.hash, r.landed_at.day) for r in found.collect()) == [("h0", 2), ("h1", 3), ("h2", 2)]
+
+
 def test_taint_through_long_chains_matches_recursion(spark):
     from coinsleuth.operators import graph as G
     # A made-up funding DAG: a long single-parent chain feeding a junction.
