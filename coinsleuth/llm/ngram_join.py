@@ -28,7 +28,7 @@ FREQUENT_FROM = 4
 SHINGLES_AT_ONCE = 1 << 21
 PAIRED_SETS = 32
 ENOUGH = 1 << 40  # stands for any number of shared shingles
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 
 
 def least_shared(n: int) -> int:
@@ -201,19 +201,30 @@ def combined_links(sets: DataFrame) -> DataFrame:
 
 
 def similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a block, found by counting shared shingles."""
+    """Links that connect all similar sets of a block, found by counting shared shingles.
+
+    Two sets that are not connected yet cannot both lie in the largest group. So it is enough to
+    compare every set outside it with all others: few, where most are copies of one text.
+    """
     sizes = np.array([len(s) for s in sets])
-    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     order = np.argsort(shingles, kind="stable")
     owner = owner[order]
-    _, first, times = np.unique(shingles[order], return_index=True, return_counts=True)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.repeat(np.arange(len(first)), times)
+    shingles = shingles[order]
+    first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
+    times = np.diff(np.append(first, len(shingles)))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.repeat(np.arange(len(first), dtype=np.int32), times)
     ends = np.cumsum(sizes)
-    group = np.arange(len(sets))
-    links = []
-    for i, end in enumerate(ends):
-        mine = rank[end - sizes[i]:end]
+    group, members = np.arange(len(sets)), np.ones(len(sets), np.int64)
+    links, compared = [], np.zeros(len(sets), bool)
+    while True:
+        outside = ~compared & (group != members.argmax())
+        i = int(outside.argmax())
+        if not outside[i]:
+            return links
+        compared[i] = True
+        mine = rank[ends[i] - sizes[i]:ends[i]]
         mine = mine[times[mine] > 1]
         if not len(mine):
             continue
@@ -224,37 +235,63 @@ def similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         steps[np.cumsum(length)[:-1]] = first[mine[1:]] - first[mine[:-1]] - length[:-1] + 1
         shared = np.bincount(owner[np.cumsum(steps)], minlength=len(sets))
         near = np.flatnonzero(100 * shared >= 80 * (sizes + sizes[i] - shared))
-        for j in near[(near > i) & (group[near] != group[i])]:
+        _, chosen = np.unique(group[near], return_index=True)
+        for j in near[chosen]:
             if group[j] != group[i]:
                 links.append((i, int(j)))
-                group[group == group[j]] = group[i]
-    return links
-
+                joined = group == group[j]
+                members[group[i]] += joined.sum()
+                members[group[j]] = 0
+                group[joined] = group[i]
 
-def verified_links(texts: DataFrame) -> DataFrame:
-    """Links (u, v) between similar documents of each candidate group.
-
-    ``texts`` holds group_id, doc_id, text. A group of more than ``BLOCK_CHARS`` is dealt into
-    chunks, and every two chunks meet in a block of their own.
-    """
-    sums = texts.groupBy("group_id").agg(F.sum(F.length("text")).alias("chars"))
-    chunks = F.ceil(F.col("chars") / BLOCK_CHARS).cast("int")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
-        F.least(other, F.col("mine")).alias("low"), F.greatest(other, F.col("mine")).alias("high")))
 
+def compare_blocks(texts: DataFrame, block: list[str]) -> DataFrame:
+    """Links (u, v) that connect the similar documents of each block; ``texts`` holds doc_id and text."""
     def compare(key, rows):
         ids = rows["doc_id"].to_pylist()
-        links = similar_pairs([shingle_set(t) for t in rows["text"].to_pylist()])
+        links = similar_pairs([shingle_set(t.as_py()) for t in rows["text"]])
         return pa.table({"u": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "v": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    return (texts.join(sums.select("group_id", F.greatest(chunks, F.lit(1)).alias("chunks")), "group_id")
-            .withColumn("mine", mine).withColumn("block", F.explode(blocks))
-            .select("group_id", "block.low", "block.high", "doc_id", "text")
-            # Else the join's dealing by group_id is kept, and one task compares a whole group.
-            .repartition("group_id", "low", "high")
-            .groupBy("group_id", "low", "high").applyInArrow(compare, "u long, v long"))
+    # Else an earlier dealing by group_id is kept, and one task compares a whole group.
+    return texts.repartition(*block).groupBy(*block).applyInArrow(compare, "u long, v long")
+
+
+def verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (u, v) between similar documents of each candidate group.
+
+    ``texts`` holds doc_id and text, ``groups`` doc_id and group_id, the smallest doc_id of the group.
+    A group of more than ``BLOCK_CHARS`` is dealt into chunks, each with the group's first document.
+    Only documents that this does not connect with the first one go on, and meet all chunks.
+    Who meets whom is settled by numbers alone; texts travel once for each of the two turns.
+    """
+    sizes = texts.select("doc_id", F.length("text").alias("chars")).join(groups, "doc_id")
+    chunks = sizes.groupBy("group_id").agg(
+        F.ceil((F.sum("chars") + 1) / BLOCK_CHARS).cast("int").alias("chunks"))
+    placed = cut_lineage(groups.join(chunks, "group_id").select(
+        "doc_id", "group_id", "chunks", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int").alias("chunk")))
+    split = placed.where("chunks > 1")
+
+    def elsewhere(rows):
+        """``rows`` once for each chunk of their group but their own, as ``other``."""
+        return (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+                .where("other != chunk"))
+
+    first = elsewhere(split.where("doc_id = group_id"))
+    seats = placed.select("doc_id", "group_id", "chunk").unionByName(
+        first.select("doc_id", "group_id", F.col("other").alias("chunk")))
+    links = cut_lineage(compare_blocks(texts.join(seats, "doc_id"), ["group_id", "chunk"]))
+    if split.isEmpty():
+        return links
+    nodes = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
+    joined = connected_components(links, nodes).withColumnRenamed("node", "doc_id")
+    left = cut_lineage(split.join(joined, "doc_id", "left")
+                       .where(F.coalesce("component", "doc_id") != F.col("group_id")).drop("component"))
+    hosts = left.select("group_id", F.col("chunk").alias("home")).distinct()
+    seats = (elsewhere(left).select("doc_id", "group_id", F.col("chunk").alias("home"), F.col("other").alias("chunk"))
+             .unionByName(split.join(hosts, "group_id").where("chunk != home")
+                          .select("doc_id", "group_id", "home", "chunk")))
+    return links.unionByName(compare_blocks(texts.join(seats, "doc_id"), ["group_id", "home", "chunk"]))
 
 
 def similar_groups(df: DataFrame, text: str = "text") -> DataFrame:
@@ -276,9 +313,9 @@ def similar_groups(df: DataFrame, text: str = "text") -> DataFrame:
     maybe = cut_lineage(rare_links(sets).unionByName(combined_links(sets)).distinct())
     nodes = maybe.select(F.col("u").alias("node")).union(maybe.select("v")).distinct()
     groups = connected_components(maybe, nodes)
-    texts = (df.select("doc_id", F.col(text).alias("text"))
-             .join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group_id")), "doc_id"))
-    links = cut_lineage(verified_links(texts))
+    links = cut_lineage(verified_links(
+        df.select("doc_id", F.col(text).alias("text")),
+        groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))))
     linked = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
     merged = connected_components(links, linked)
     members = (first.join(merged.withColumnRenamed("node", "first"), "first", "left")

@@ -4,8 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from coinsleuth.llm import ngram_join
 from coinsleuth.llm import top_k as top_k_module
 from coinsleuth.llm.decontaminate import benchmark_leaks
 from coinsleuth.llm.ngram_join import similar_groups
@@ -41,7 +43,9 @@ def plain_groups(texts):
     return {k: (len(sets[k]), group[k]) for k in sets}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("block_chars", [1 << 22, 20_000])
+def test_near_copies_equal_brute_force(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(ngram_join, "BLOCK_CHARS", block_chars)
     rng = random.Random(3)
     common, short = sentence(rng, 300), sentence(rng, 60)
     texts = [common] * 30 + [edited(rng, common, rng.randrange(1, 12)) for _ in range(150)]
@@ -57,6 +61,28 @@ def test_near_copies_equal_brute_force(spark):
     assert similar_groups(df.limit(0)).count() == 0
 
 
+def test_any_similar_sets_of_a_block_are_connected():
+    """Chains of sets that grow apart, so that the largest group changes while they are compared."""
+    rng = random.Random(7)
+    for _ in range(200):
+        sets = []
+        for _ in range(rng.randrange(1, 5)):
+            words = [rng.randrange(10**6) for _ in range(20)]
+            for _ in range(rng.randrange(1, 12)):
+                words = words[rng.randrange(3):] + [rng.randrange(10**6)]
+                sets.append(np.unique(np.array(words, np.uint64)))
+        rng.shuffle(sets)
+
+        def groups(links):
+            group = list(range(len(sets)))
+            for i, j in links:
+                group = [group[i] if g == group[j] else g for g in group]
+            return [group.index(g) for g in group]
+        plain = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+                 if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
+        assert groups(ngram_join.similar_pairs(sets)) == groups(plain)
+
+
 def test_benchmark_passages_are_found(spark):
     rng = random.Random(4)
     items = [sentence(rng, n) for n in (15, 30, 45, 60)] + ["too short", None, ""]
