@@ -10,6 +10,7 @@ needs no transaction log. One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,5 +177,19 @@ class Lake:
             return
         self.append(merge(df, self.scan(layer, table)), layer, table, keys)
 
+    def replace(self, df: DataFrame, layer: str, table: str) -> None:
+        """Let ``df`` be the table from now on.
+
+        It is written in full before the name moves to it, so a failed write changes nothing. The files
+        of the old version stay where they are.
+        """
+        path = f"{self.path(layer, table)}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(LOAD_DATE).parquet(path)
+        name = self.name(layer, table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({LOAD_DATE}) LOCATION '{path}'")
+        self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
     def count(self, layer: str, table: str) -> int:
         return self.scan(layer, table).count() if self.exists(layer, table) else 0

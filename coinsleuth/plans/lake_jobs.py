@@ -251,14 +251,20 @@ def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(lake)
 
 
-def refresh_lake_second_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental refresh: what each table holds after day 1 and what day 2 adds."""
-    lake = new_lake(spark, "refresh_lake_second_day")
+def second_day_lake(spark: SparkSession, data_dir: str, name: str) -> tuple[Lake, dict]:
+    """A lake after two days of incremental refreshes, and its row counts after the first."""
+    lake = new_lake(spark, name)
     errors = refresh(lake, landings(spark, data_dir, before=DAY1), DAY1)
     day1 = {(layer, t): lake.count(layer, t) for layer, t in LAKE_TABLES}
     errors.update(refresh(lake, landings(spark, data_dir), DAY2))
     if errors:
         raise RuntimeError(f"refresh failed for {sorted(errors)}: {errors}")
+    return lake, day1
+
+
+def refresh_lake_second_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental refresh: what each table holds after day 1 and what day 2 adds."""
+    lake, day1 = second_day_lake(spark, data_dir, "refresh_lake_second_day")
     rows = [(layer, t, day1[(layer, t)], lake.count(layer, t) - day1[(layer, t)])
             for layer, t in LAKE_TABLES]
     schema = T.StructType([T.StructField("layer", T.StringType()),
