@@ -13,6 +13,7 @@ import json
 import re
 import struct
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class WordTokenizer:
     ``cached_words`` bounds the memory of words already encoded; it never changes results.
     """
 
-    def __init__(self, model: dict, cached_words: int = 300_000):
+    def __init__(self, model: dict, cached_words: int = 100_000):
         ids: dict[str, int] = model["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
         # A pair of ids is one integer key; its rank also finds the id of the merged symbol.
@@ -135,7 +136,9 @@ class WordTokenizer:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a vocabulary file; the tasks of one worker process share it and its cache."""
     with open(path, encoding="utf-8") as file:
         return WordTokenizer(json.load(file))
 

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+# Texts, what is made of them and copies of both are in memory for so many rows at a time.
+ROWS_AT_ONCE = 500
+
+
 def without(df: DataFrame, names: list[str]) -> list[str]:
     """The columns of ``df`` whose names do not clash with ``names`` (case ignored)."""
     taken = {n.lower() for n in names}
@@ -29,10 +33,12 @@ def with_python_columns(df: DataFrame, source: str, fields: list[T.StructField],
 
     def run(batches):
         compute = make()
-        for batch in batches:
-            made = compute(batch.column(source).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made,
-                                             names=keep + names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                made = compute(batch.column(source).to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made,
+                                                 names=keep + names)
 
     schema = T.StructType([df.schema[c] for c in keep] + fields)
     return df.select(*[f"`{c}`" for c in passed]).mapInArrow(run, schema)
