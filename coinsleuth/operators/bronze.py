@@ -1,9 +1,9 @@
 """Raw (bronze) loads and the table catalogue of the lake.
 
 Each raw load stamps the landing rows with the load date and appends them,
-through an insert-only merge where the table has a key. ``TABLE_SPECS`` lists the
-ten tables: which raw table each cleaned table comes from, its transform and how
-it is merged.
+through an insert-only merge where the table has a key. ``RAW_KEYS`` lists the raw tables,
+``CLEANED`` the cleaned ones: which raw table each comes from, its transform and how it is
+merged.
 """
 
 from __future__ import annotations
