@@ -21,12 +21,18 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from coinsleuth.llm.columns import with_python_columns
 
 WORD_END = "</w>"
-WORD_PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+WORD_PATTERN = regex.compile(WORDS)
+# Characters that Unicode gained after Python's tables: the public library knows how to fold and cut them.
+NEWER = re.compile("[" + "".join(regex.findall(r"\P{Cn}+", "".join(
+    c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn"))) + "]")
+FOLDED = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+CUT = pre_tokenizers.Split(Regex(WORDS), "removed", invert=True)
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 LONGEST_CACHED = 64
 ID_BITS, POSITION_BITS, GONE = 20, 32, -1
@@ -42,6 +48,16 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def split_words(chunk: str) -> list[str]:
+    """Lower-case runs of letters, single numbers and runs of other characters of ``chunk``."""
+    if not chunk.isascii() and NEWER.search(chunk):
+        return [word for word, _ in CUT.pre_tokenize_str(FOLDED.normalize_str(chunk))]
+    text = unicodedata.normalize("NFC", chunk)
+    # Letter by letter: lower() alone picks another sigma at the end of a word.
+    text = text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
+    return [text] if text.isalpha() else WORD_PATTERN.findall(text)
+
+
 class WordTokenizer:
     """Encoder and decoder of one vocabulary file in the JSON format of public tokenizers.
 
@@ -107,11 +123,7 @@ class WordTokenizer:
         """Packed token ids of text without white space."""
         if (known := self.chunks.get(chunk)) is not None:
             return known
-        text = unicodedata.normalize("NFC", chunk)
-        # Letter by letter: lower() alone picks another sigma at the end of a word.
-        text = text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
-        words = [text] if text.isalpha() else WORD_PATTERN.findall(text)
-        ids = [i for word in words for i in self.encode_word(word)]
+        ids = [i for word in split_words(chunk) for i in self.encode_word(word)]
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= LONGEST_CACHED:
             if len(self.chunks) >= self.cached_words:

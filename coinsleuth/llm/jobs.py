@@ -42,13 +42,14 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deal all documents into eight contiguous shards of nearly equal bytes.
 
-    The order is by text digest, then doc_id: copies lie side by side, and sources mix.
+    The order is by text digest, then doc_id: sources mix, and copies of a text lie side by side
+    and share a shard, unless together they are larger than the largest document.
     """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, sf_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("digest"))
-    return balanced_shards(docs, "size", ["digest", "doc_id"], 8).select(
+    return balanced_shards(docs, "size", ["digest", "doc_id"], 8, group="digest").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 

@@ -8,20 +8,20 @@ not seen is as unlikely as in any other language, and what it has seen counts fo
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinsleuth.llm.columns import with_python_columns
 from coinsleuth.llm.training_rows import sample_of_each
 
-WORD = re.compile(r"[^\W\d_]+")
-LETTERS = r"[\p{L}\p{Nl}\p{No}]"  # for Spark: finds a text in which WORD finds a word
+LETTERS = r"\p{L}"
+WORD = regex.compile(LETTERS + "+")
 LONGEST_GRAM = 4
 FEW_USES = 1_000  # a language with so many uses in all has its frequencies halved
 UNKNOWN = "und"
@@ -87,10 +87,11 @@ class LanguageModel:
 
 
 def train_language_model(df: DataFrame, text: str = "text", lang: str = "lang",
-                         rows_per_language: int = 1_250, vocabulary: int = 100_000) -> LanguageModel:
+                         rows_per_language: int = 1_250, vocabulary: int = 30_000) -> LanguageModel:
     """Learn from about ``rows_per_language`` rows of each language, or all it has if fewer.
 
-    The model keeps the ``vocabulary`` most used words and n-grams; others back off.
+    The model keeps the ``vocabulary`` most used words and n-grams of each language, so a small
+    language loses none to a large one; others back off.
     """
     rows = sample_of_each(df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
                           .select("doc_id", text, lang), rows_per_language, lang)
@@ -109,12 +110,13 @@ def train_language_model(df: DataFrame, text: str = "text", lang: str = "lang",
             yield pa.RecordBatch.from_pydict({
                 "lang": [spoken] * len(pieces), "gram": list(pieces), "uses": list(pieces.values())})
 
+    most_used = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")
     counted = (rows.mapInArrow(count, "lang string, gram string, uses long")
                .groupBy("gram", "lang").agg(F.sum("uses").alias("uses"))
-               .groupBy("gram").agg(
+               .withColumn("place", F.row_number().over(most_used)).groupBy("gram").agg(
                    F.map_from_entries(F.collect_list(F.struct("lang", "uses"))).alias("by"),
-                   F.sum("uses").alias("uses"))
-               .orderBy(F.desc("uses"), "gram").limit(vocabulary))
+                   F.min("place").alias("place"))
+               .where(F.col("place") <= vocabulary))
     return LanguageModel({r.gram: r.by for r in counted.collect()})
 
 

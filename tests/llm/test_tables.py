@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -145,6 +146,32 @@ def test_shards_are_balanced_and_gapless(spark):
     assert balanced_shards(df.limit(0), "size", ["id"], 8).count() == 0
 
 
+def plain_shards(rows, shards):
+    """``rows``: (group, id, size), in any order. Each group that is small enough stays whole."""
+    total, largest = sum(r[2] for r in rows), max(r[2] for r in rows)
+    sizes, found, first, position = Counter(), {}, {}, 0
+    for group, _, size in rows:
+        sizes[group] += size
+    for group, key, size in sorted(rows):
+        shard = position * shards // total
+        first.setdefault(group, shard)
+        found[key] = first[group] if sizes[group] <= largest else shard
+        position += size
+    return found
+
+
+def test_shards_keep_groups_whole_where_they_fit(spark):
+    rng = random.Random(6)
+    rows = [(rng.randrange(60), i, rng.randrange(1, 30)) for i in range(900)]
+    rows += [(70, 1000 + i, 40) for i in range(200)] + [(5, 2000, 600)]  # a group larger than a shard; a long row
+    df = spark.createDataFrame(rows, "family long, id long, size long")
+    got = balanced_shards(df, "size", ["family", "id"], 8, group="family").collect()
+    assert {r.id: r.shard for r in got} == plain_shards(rows, 8)
+    assert len({r.shard for r in got if r.family == 70}) > 1
+    for shard in range(8):
+        assert sorted(r.slot for r in got if r.shard == shard) == list(range(sum(r.shard == shard for r in got)))
+
+
 def test_archives_round_trip(spark):
     page = "<p>é\r\n\r\nWARC/1.1</p>" * 10
     rows = [(3, "http://b.example/x", page), (1, "http://b.example/x", page), (2, "http://a.b.example/ y\n", page),

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,6 +38,15 @@ def test_encoding_equals_public_tokenizer(odd_rows):
         assert row.decoded_text == public.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_encodes_as_the_public_tokenizer_does():
+    public, own = Tokenizer.from_file(VOCABULARY), load_tokenizer(VOCABULARY)
+    known = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    for start in range(0, len(known), 64):
+        text = " ".join(f"a{c}p {c}" for c in known[start:start + 64])
+        found = public.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == found, ascii(text)
+
+
 def test_encoding_does_not_depend_on_the_cache():
     small, large = load_tokenizer(VOCABULARY), load_tokenizer(VOCABULARY)
     small.cached_words = 2
@@ -125,6 +135,8 @@ def test_held_out_languages(spark, documents, odd_rows):
     assert np.mean([r.lang == r.lang_pred for r in held]) > 0.97
     odd = {r.text: r for r in identify_languages(odd_rows, model).collect()}
     assert all((odd[t].lang_pred, odd[t].lang_score) == ("und", 0.0) for t in (None, "", "  \n"))
+    numbers = odd_rows.withColumn("text", F.lit("½ ② Ⅷ 12"))
+    assert {r.lang_pred for r in identify_languages(numbers, model).collect()} == {"und"}
     untaught = train_language_model(documents.limit(0))
     assert identify_languages(odd_rows, untaught).select("lang_pred").distinct().count() == 1
 
@@ -139,6 +151,15 @@ def test_a_rare_language_is_learned_and_takes_no_other(spark, documents):
         assert np.mean([r.lang == r.lang_pred for r in found if r.lang == "es"]) > 0.9
 
 
+def test_small_languages_keep_their_words(spark):
+    """A made-up large language with many words beside a small one with few."""
+    rows = [(i, " ".join(f"{chr(97 + i % 26)}{chr(97 + j)}" * 3 for j in range(26)), "large") for i in range(200)]
+    rows += [(1000, "mu ki", "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs, vocabulary=20)
+    assert {"mu", "ki"} <= model.rows.keys()
+
+
 def test_documents_without_any_known_language_stay(spark):
     rows = [(1, "plain words", None), (2, "日本語", None), (3, " 12 _-\n", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
