@@ -1,8 +1,9 @@
 """Trails, funds at rest, campaigns and reply fields, against plain Python over the same rows."""
 
 import json
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from coinsleuth import schemas
 from coinsleuth.functions.addresses import reported_addresses
 from coinsleuth.operators.json_fields import field_inventory
-from coinsleuth.plans import case_jobs, collection_jobs, evidence_jobs, graph_jobs, transaction_jobs
+from coinsleuth.operators.merges import first_merges
+from coinsleuth.plans import case_jobs, collection_jobs, evidence_jobs, graph_jobs, report_jobs, transaction_jobs
 from coinsleuth.session import run_dir
 from coinsleuth.sources.files import read_address_seeds, read_table, write_address_seeds
 
@@ -94,6 +96,92 @@ def test_trails_of_any_length_settle_ties_from_the_end(spark):
     assert got == {"far": (25, list(range(100, 125)), "bad"), "near": (3, [2, 30, 50], "bad")}
 
 
+def plain_merges(docs, reported):
+    """``docs``: (time, parents, input addresses) by tx_index."""
+    after = defaultdict(set)
+    for t, (_, parents, _) in docs.items():
+        for p in parents - {t}:
+            after[p].add(t)
+    want = {}
+    for split, (_, _, addresses) in docs.items():
+        if addresses & reported and len(after[split]) >= 3:
+            reach = defaultdict(dict)
+            for branch in after[split]:
+                layer, steps = {branch}, 1
+                while layer:
+                    for t in layer:
+                        reach[t][branch] = steps
+                    layer, steps = {n for t in layer for n in after[t] if branch not in reach[n]}, steps + 1
+            met = [(docs[t][0], t) for t, by in reach.items() if len(by) >= 3]
+            if met:
+                time, merge = min(met)
+                want[split] = (merge, time, sorted(reach[merge]), min(reach[merge].values()))
+    return want
+
+
+def test_merges_match_plain_search(spark, folder, reported):
+    docs = {t: (d.time, {p.tx_index for p in spent(d)}, {p.addr for p in spent(d)})
+            for t, d in documents(spark, folder).items() if d.time is not None}
+    rows = evidence_jobs.split_and_merge_trails(spark, folder).collect()
+    assert {r.split_tx_index: tuple(r[1:]) for r in rows} == plain_merges(docs, reported)
+
+
+def test_merges_of_made_up_graphs(spark):
+    rng = random.Random(5)
+    for links_each in (1, 2, 3):
+        docs = {t: (rng.randrange(50), {rng.randrange(max(1, t - 15), t) for _ in range(links_each)} if t > 1 else set(),
+                    {"bad"} if t % 4 == 1 else {"x"}) for t in range(1, 80)}
+        links = spark.createDataFrame([(p, t) for t, d in docs.items() for p in d[1]], "parent long, node long")
+        after = Counter(p for d in docs.values() for p in d[1])
+        branches = links.where(F.col("parent").isin([t for t in docs if t % 4 == 1 and after[t] >= 3]))
+        times = spark.createDataFrame([(t, d[0]) for t, d in docs.items()], "node long, time long")
+        got = first_merges(links, branches.toDF("split", "branch"), times, 3).collect()
+        assert {r.split: tuple(r[1:]) for r in got} == plain_merges(docs, {"bad"})
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def plain_corrections(entries, known):
+    want = {}
+    for entry in entries - known:
+        near = [(edit_distance(entry.lower(), k.lower()), k) for k in known if abs(len(k) - len(entry)) <= 3]
+        best = min(near, default=(9, ""))
+        want[entry] = (best[1], best[0], sum(d == best[0] for d, _ in near)) if best[0] <= 3 else (None, None, 0)
+    return want
+
+
+def test_corrections_match_every_pair(spark):
+    """Made-up words of few letters, so that many are near each other, and damaged copies of long ones."""
+    rng = random.Random(8)
+    known = {"".join(rng.choices("abAB1", k=rng.randrange(1, 12))) for _ in range(120)}
+    long = ["".join(rng.choices("abcdefghXYZ123456", k=34)) for _ in range(40)]
+    entries = {"".join(rng.choices("abAB1", k=rng.randrange(1, 14))) for _ in range(60)} | {"zzzzzzzzzz"}
+    for word in long:
+        letters = list(word)
+        for _ in range(rng.randrange(5)):
+            i = rng.randrange(len(letters))
+            letters[i:i + rng.randrange(2)] = rng.choice(["", "q", "Q"])
+        entries.add("".join(letters))
+    known |= set(long)
+    got = report_jobs.corrections(spark.createDataFrame([(e,) for e in entries], "entry string"),
+                                  spark.createDataFrame([(k,) for k in known], "word string"))
+    assert {r.entry: tuple(r[1:]) for r in got.collect()} == plain_corrections(entries, known)
+
+
+def test_seed_corrections_suggest_known_addresses(spark, folder):
+    rows = report_jobs.seed_corrections(spark, folder).collect()
+    assert len({r.entry for r in rows}) == len(rows) and any(r.suggestion for r in rows)
+    assert all((r.suggestion is None) == (r.distance is None) == (r.candidates == 0) for r in rows)
+    assert all(edit_distance(r.entry.lower(), r.suggestion.lower()) == r.distance for r in rows if r.suggestion)
+
+
 def test_tainted_funds_match_plain_sums(spark, folder, reported):
     taint = {r.tx_index: r.taint for r in graph_jobs.taint_haircut(spark, folder).collect()}
     sums, balance, tagged = defaultdict(float), defaultdict(int), tags(spark, folder)
