@@ -29,8 +29,8 @@ WORD_END = "</w>"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 WORD_PATTERN = regex.compile(WORDS)
 # Characters that Unicode gained after Python's tables: the public library knows how to fold and cut them.
-NEWER = re.compile("[" + "".join(regex.findall(r"\P{Cn}+", "".join(
-    c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn"))) + "]")
+NEWER = frozenset("".join(regex.findall(r"\P{Cn}", "".join(
+    c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn"))))
 FOLDED = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 CUT = pre_tokenizers.Split(Regex(WORDS), "removed", invert=True)
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -50,7 +50,7 @@ def byte_alphabet() -> list[str]:
 
 def split_words(chunk: str) -> list[str]:
     """Lower-case runs of letters, single numbers and runs of other characters of ``chunk``."""
-    if not chunk.isascii() and NEWER.search(chunk):
+    if not chunk.isascii() and not NEWER.isdisjoint(chunk):
         return [word for word, _ in CUT.pre_tokenize_str(FOLDED.normalize_str(chunk))]
     text = unicodedata.normalize("NFC", chunk)
     # Letter by letter: lower() alone picks another sigma at the end of a word.
