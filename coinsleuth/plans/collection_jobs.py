@@ -60,15 +60,19 @@ def ledger_prefix(feed_catalog: DataFrame) -> DataFrame:
     return feed_catalog.where(F.col("feed") == "ledger").select("url_prefix")
 
 
-def ledger_pages(resp: DataFrame, feed_catalog: DataFrame) -> DataFrame:
-    """Captured ledger pages (status 200) with the address parsed from their url."""
+def ledger_replies(resp: DataFrame, feed_catalog: DataFrame) -> DataFrame:
+    """Replies to requests for ledger pages, failed ones too, with the address parsed from their url."""
     prefix = F.broadcast(ledger_prefix(feed_catalog))
-    pages = resp.where(F.col("status") == 200).join(prefix, F.col("url").startswith(
-        F.col("url_prefix")))
+    pages = resp.join(prefix, F.col("url").startswith(F.col("url_prefix")))
     rest = F.substring(F.col("url"), F.length("url_prefix") + 1, F.length("url"))
     return pages.withColumn("address", F.regexp_extract(rest, r"^([^?]*)", 1)).drop("url_prefix")
 
 
+def ledger_pages(resp: DataFrame, feed_catalog: DataFrame) -> DataFrame:
+    """Captured ledger pages (status 200) with the address parsed from their url."""
+    return ledger_replies(resp.where(F.col("status") == 200), feed_catalog)
+
+
 def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the movement table (the first table) of every captured ledger page."""
     pages = ledger_pages(responses(spark, data_dir), feeds(spark, data_dir))
@@ -199,11 +203,15 @@ def json_documents(body: F.Column) -> F.Column:
     return F.from_json(body, "array<string>")
 
 
+def landed_ledger(rows: DataFrame) -> DataFrame:
+    """Ledger rows of the address ``key`` under the names in which they land."""
+    return rows.select("date", F.col("amount").alias("received/sent"), "balance", "transaction",
+                       F.col("key").alias("address"))
+
+
 def land(landing: str, pages1: DataFrame, pages2: DataFrame, ledger_rows: DataFrame) -> None:
     """Write the landing sets: CSV for tables, JSON records for documents."""
-    write_quoted_csv(ledger_rows.select("date", F.col("amount").alias("received/sent"), "balance",
-                                        "transaction", F.col("key").alias("address")),
-                     f"{landing}/ledger")
+    write_quoted_csv(landed_ledger(ledger_rows), f"{landing}/ledger")
     for feed, pages in (("balance", pages1), ("reports", pages1), ("tx", pages2)):
         write_json_texts(pages.where(F.col("feed") == feed)
                          .select(F.explode(json_documents(F.col("body")))), f"{landing}/{feed}")

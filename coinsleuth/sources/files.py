@@ -7,6 +7,8 @@ feed, never one file per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -103,16 +105,22 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -
     return reader.load(path)
 
 
-def write_quoted_csv(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Land tabular records as comma CSV with a header and every text value quoted."""
-    (df.write.mode(mode).option("header", True).option("quoteAll", True)
+def write_quoted_csv(df: DataFrame, path: str, mode: str = "append", by: Sequence[str] = ()) -> None:
+    """Land tabular records as comma CSV with a header and every text value quoted.
+
+    ``by`` names columns whose values become folders.
+    """
+    (df.write.mode(mode).partitionBy(*by).option("header", True).option("quoteAll", True)
      .option("escape", "\\").option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def write_json_texts(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Land JSON documents given as text, one a line, with every field they came with."""
-    df.write.mode(mode).text(path)
+def write_json_texts(df: DataFrame, path: str, mode: str = "append", by: Sequence[str] = ()) -> None:
+    """Land JSON documents given as text, one a line, with every field they came with.
+
+    ``by`` names columns whose values become folders.
+    """
+    df.write.mode(mode).partitionBy(*by).text(path)
 
 
 def write_json_feed(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -25,7 +25,8 @@ from coinsleuth.functions.ledger import parse_timestamp
 from coinsleuth.operators.documents import inputs, outputs
 from coinsleuth.operators.lake import LOAD_DATE
 
-BATCH = "_batch"
+BATCH = "batch"
+ALERTS = f"hash string, address string, role string, amount_btc double, {BATCH} long"
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -46,7 +47,23 @@ def _append(df: DataFrame, path: str, partition: str | None = None) -> None:
     w.save(path)
 
 
-def _run(stream: DataFrame, fn, checkpoint: str) -> None:
+def write_batch(df: DataFrame, path: str, epoch: int, *partition: str) -> None:
+    """Write a batch's rows to a folder of its own; a repeated batch overwrites what it left."""
+    df.write.mode("overwrite").partitionBy(*partition).parquet(f"{path}/{BATCH}={epoch}")
+
+
+def stored_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of all batches under ``path``, or of those before one; none if nothing was written."""
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    return rows if before is None else rows.where(F.col(BATCH) < before)
+
+
+def run_batches(stream: DataFrame, fn, checkpoint: str) -> None:
     q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -59,7 +76,7 @@ def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str]) ->
             .select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols]))
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 100) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
@@ -84,7 +101,7 @@ def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint
                                & (F.col("since") <= F.col("landed_at")), "left_anti")
         _append(first, table, LOAD_DATE)
 
-    _run(read_stream(spark, source, schemas.TRANSACTION), batch, checkpoint)
+    run_batches(read_stream(spark, source, schemas.TRANSACTION), batch, checkpoint)
     return (spark.read.parquet(table).groupBy("hash", LOAD_DATE).agg(earliest)
             .select("hash", "c.tx_index", "c.landed_at", LOAD_DATE))
 
@@ -190,10 +207,8 @@ def report_alerts(spark: SparkSession, source: str, reported: DataFrame, out: st
         alerts = (sides.join(rep.withColumnRenamed("address", "addr"), "addr")
                   .groupBy("hash", F.col("addr").alias("address"), "role")
                   .agg(satoshi_to_btc_double(F.sum("value")).alias("amount_btc")))
-        if _table_exists(df.sparkSession, out):
-            alerts = alerts.join(df.sparkSession.read.parquet(out).select("hash"), "hash",
-                                 "left_anti")
-        _append(alerts, out)
+        alerted = stored_batches(df.sparkSession, out, ALERTS, before=epoch).select("hash")
+        write_batch(alerts.join(alerted, "hash", "left_anti"), out, epoch)
 
-    _run(read_stream(spark, source, schemas.TRANSACTION), batch, checkpoint)
-    return spark.read.parquet(out)
+    run_batches(read_stream(spark, source, schemas.TRANSACTION), batch, checkpoint)
+    return stored_batches(spark, out, ALERTS).drop(BATCH)
