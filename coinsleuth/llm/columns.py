@@ -39,6 +39,8 @@ def with_python_columns(df: DataFrame, source: str, fields: list[T.StructField],
                 made = compute(batch.column(source).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made,
                                                  names=keep + names)
+            # Else this batch stays in memory while the next one is read.
+            whole = batch = made = None
 
     schema = T.StructType([df.schema[c] for c in keep] + fields)
     return df.select(*[f"`{c}`" for c in passed]).mapInArrow(run, schema)

@@ -36,7 +36,7 @@ def grams(word: str, n: int) -> list[str]:
 class LanguageModel:
     """Log frequencies per language of words and n-grams."""
 
-    def __init__(self, counts: dict[str, dict[str, int]], cached_words: int = 200_000):
+    def __init__(self, counts: dict[str, dict[str, int]], cached_words: int = 50_000):
         """``counts``: uses by language of each word and, written n:letters, each n-gram."""
         self.languages = sorted({lang for by in counts.values() for lang in by})
         uses = np.array([[by.get(lang, 0) for lang in self.languages] for by in counts.values()],
