@@ -98,7 +98,10 @@ def read_ledger_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Opaque landing files as (path, modificationTime, length, content) records."""
+    """Opaque landing files as (path, modificationTime, length, content) records.
+
+    Spark's scan passes over files without content, so those give no record.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
