@@ -62,6 +62,17 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block_chars):
     assert similar_groups(df.limit(0)).count() == 0
 
 
+def test_only_texts_of_candidates_travel(spark):
+    """All wanted documents pass, few others do, and each comes once with its columns."""
+    docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    wanted = docs.where("doc_id % 50 = 0").select("doc_id")
+    passed = ngram_join.among(docs, wanted)
+    assert passed.columns == docs.columns
+    assert passed.join(wanted, "doc_id", "left_semi").count() == 200
+    assert 200 <= passed.count() < 1500
+    assert ngram_join.among(docs, wanted.limit(0)).count() == 0
+
+
 def test_any_similar_sets_of_a_block_are_connected():
     """Chains of sets that grow apart, so that the largest group changes while they are compared."""
     rng = random.Random(7)
