@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coinsleuth.llm import ngram_join
 from coinsleuth.llm import top_k as top_k_module
+from coinsleuth.llm.chosen_rows import among, without
 from coinsleuth.llm.decontaminate import benchmark_leaks
 from coinsleuth.llm.ngram_join import similar_groups
 from coinsleuth.llm.sharding import balanced_shards
@@ -66,11 +67,14 @@ def test_only_texts_of_candidates_travel(spark):
     """All wanted documents pass, few others do, and each comes once with its columns."""
     docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
     wanted = docs.where("doc_id % 50 = 0").select("doc_id")
-    passed = ngram_join.among(docs, wanted)
+    passed = among(docs, wanted)
     assert passed.columns == docs.columns
     assert passed.join(wanted, "doc_id", "left_semi").count() == 200
     assert 200 <= passed.count() < 1500
-    assert ngram_join.among(docs, wanted.limit(0)).count() == 0
+    assert among(docs, wanted.limit(0)).count() == 0
+    rest = without(docs, wanted)
+    assert rest.columns == docs.columns
+    assert sorted(r.doc_id for r in rest.collect()) == [k for k in range(-5000, 5000) if k % 50]
 
 
 def test_any_similar_sets_of_a_block_are_connected():
