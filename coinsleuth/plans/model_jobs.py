@@ -21,6 +21,7 @@ from coinsleuth.functions.addresses import report_entries, reported_addresses
 from coinsleuth.functions.common import epoch_seconds
 from coinsleuth.functions.ledger import valid_lines
 from coinsleuth.operators.documents import inputs, one_per_hash, outputs
+from coinsleuth.session import cut_lineage
 from coinsleuth.sources.files import read_table
 
 log = logging.getLogger(__name__)
@@ -173,7 +174,8 @@ def scam_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = address_features(spark, data_dir, entries.select("address").distinct())
     per_report = (entries.select("id", "address").distinct().join(feats, "address")
                   .groupBy("id").agg(*[F.avg(c).alias(c) for c in FEATURES]))
-    data = (per_report.join(cat, "id").withColumn("in_holdout", in_holdout("id")))
+    # Training passes over its rows many times; without this, each pass would build all features again.
+    data = cut_lineage(per_report.join(cat, "id").withColumn("in_holdout", in_holdout("id")))
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
     pipe = Pipeline(stages=[indexer, VectorAssembler(inputCols=FEATURES, outputCol="features"),
                             RandomForestClassifier(labelCol="label", featuresCol="features",

@@ -33,6 +33,7 @@ def test_category_predictions_are_known_categories(spark, sf001):
     pred = model_jobs.scam_category_classifier(spark, sf001)
     known = {r.category for r in pred.select("category").distinct().collect()}
     assert {r.predicted_category for r in pred.collect()} <= known
+    assert not pred.inputFiles()  # features are built once, not in each pass of the training
 
 
 def test_addresses_outside_the_ledger_have_features(spark, sf001, monkeypatch):
