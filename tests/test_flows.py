@@ -9,6 +9,7 @@ from coinsleuth.operators.bronze import CLEANED
 from coinsleuth.operators.lake import LOAD_DATE, SILVER, stamp_load_date
 from coinsleuth.operators.rings import strongly_connected
 from coinsleuth.plans import flow_jobs, lake_jobs, repair_jobs, transaction_jobs
+from coinsleuth.session import cut_lineage
 
 
 def plain_rings(links):
@@ -44,6 +45,13 @@ def test_components_match_plain_search(spark):
     assert strongly_connected(df.limit(0)).count() == 0
 
 
+def test_steps_of_a_loop_have_their_real_size(spark, capsys):
+    """Five rows left of many are small enough to be sent to every task of a join."""
+    few = cut_lineage(spark.range(10 ** 7).where("id < 5"))
+    few.join(spark.range(10 ** 7), "id").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_circular_flows_match_plain_rings(spark, sf001):
     flows = transaction_jobs.counterparty_flows(spark, sf001).collect()
     paid = defaultdict(float)
