@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinsleuth import schemas
 from coinsleuth.functions.addresses import reported_addresses
 from coinsleuth.operators.json_fields import field_inventory
-from coinsleuth.operators.merges import first_merges
+from coinsleuth.operators.merges import first_merges, reached_by
 from coinsleuth.plans import case_jobs, collection_jobs, evidence_jobs, graph_jobs, report_jobs, transaction_jobs
 from coinsleuth.session import run_dir
 from coinsleuth.sources.files import read_address_seeds, read_table, write_address_seeds
@@ -139,6 +139,15 @@ def test_merges_of_made_up_graphs(spark):
         assert {r.split: tuple(r[1:]) for r in got} == plain_merges(docs, {"bad"})
 
 
+def test_search_for_merges_ends_soon_after_one(spark):
+    """Made-up links: three branches of 0 meet in 4, which a long chain follows."""
+    links = [(0, 1, 1), (0, 2, 1), (0, 3, 1), (1, 4, 3), (2, 4, 3), (3, 4, 3)] + [(i, i + 1, 1) for i in range(4, 12)]
+    links = spark.createDataFrame(links, "parent long, node long, parents long").selectExpr(
+        "*", "node AS time", "node AS earliest")
+    branches = spark.createDataFrame([(0, b, b, 1) for b in (1, 2, 3)], "split long, branch long, time long, parents long")
+    assert {r.node for r in reached_by(links, branches, 3).collect()} == {1, 2, 3, 4}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
