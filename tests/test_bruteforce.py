@@ -149,6 +149,31 @@ def test_pagerank_matches_dense_power_iteration(spark, sf001, docs):
             assert got[a] == pytest.approx(r[i], rel=0.01)
 
 
+def test_pagerank_rounds_hold_payers_only(spark, monkeypatch):
+    from coinsleuth.operators import graph as G
+    rows, cut = [], G.cut_lineage
+
+    def counted(df):
+        stored = cut(df)
+        rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(G, "cut_lineage", counted)
+    ins = spark.createDataFrame([("t", "a", 100), ("u", "b", 60)], "hash string, addr string, in_value long")
+    outs = spark.createDataFrame([("t", "b", 50), ("u", "a", 20)] + [(h, f"{h}{i}", 1) for h in "tu" for i in range(40)],
+                                 "hash string, addr string, out_value long")
+    totals = spark.createDataFrame([("t", 100), ("u", 60)], "hash string, total_in long")
+    got = {r.address: r.rank for r in G.pagerank(ins, outs, totals).collect()}
+    a = b = 1 / 82
+    for _ in range(200):
+        base = (1 - 0.85 * (a + b)) / 82
+        a, b = base + 0.85 * b * 20 / 60, base + 0.85 * a * 50 / 90
+    assert len(got) == 82 and sum(got.values()) == pytest.approx(1, rel=1e-3)
+    assert got["a"] == pytest.approx(a, rel=0.01) and got["b"] == pytest.approx(b, rel=0.01)
+    assert got["t0"] == pytest.approx((1 - 0.85 * (a + b)) / 82 + 0.85 * a / 90, rel=0.01)
+    assert sum(n >= 80 for n in rows) <= 5 < len(rows)
+
+
 def within(approx, exact):
     return approx == exact if exact < 100 else abs(approx - exact) <= 0.05 * exact
 
