@@ -79,6 +79,15 @@ def test_hops_match_breadth_first_search(spark, sf001, reported):
     assert got == dist
 
 
+def test_hops_read_stored_documents(spark, sf0001, monkeypatch):
+    from coinsleuth.operators import graph as G
+    plans = []
+    monkeypatch.setattr(G, "bipartite_hops", lambda sources, *members: plans.extend(
+        m._jdf.queryExecution().executedPlan().toString() for m in members[:2]))
+    graph_jobs.hops_to_reported(spark, sf0001)
+    assert len(plans) == 2 and not any("Exchange" in p or "FileScan" in p for p in plans)
+
+
 def test_taint_matches_recursion(spark, sf001, docs, reported):
     by_index = {d.tx_index: d for d in docs if d.tx_index is not None}
     memo = {}
