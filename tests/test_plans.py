@@ -62,3 +62,12 @@ def test_ledger_scan_reads_only_needed_columns(spark, sf001):
     scan = next(line for line in text.splitlines() if "FileScan" in line)
     assert "landed_at" in scan and "date" in scan
     assert "received_sent" not in scan and "balance" not in scan
+
+
+def test_ledger_check_moves_lines_and_documents_once(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(ledger_jobs.ledger_vs_detail_check(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("Exchange hashpartitioning") == 2
