@@ -9,6 +9,7 @@ from coinsleuth.operators import bronze as B
 from coinsleuth.operators import silver as S
 from coinsleuth.operators.lake import BRONZE, Lake, merge_new_dates, keyed, stamp_load_date
 from coinsleuth.plans import ledger_jobs
+from coinsleuth.plans.repair_jobs import latest_copies
 from coinsleuth.sources.files import read_table
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas")
@@ -71,3 +72,9 @@ def test_ledger_check_moves_lines_and_documents_once(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_latest_copies_move_only_the_columns_in_use(spark, sf001):
+    text = plan(latest_copies(read_table(spark, sf001, "tx_documents"), "hash").select("hash", "fee"))
+    scan = next(line for line in text.splitlines() if "FileScan" in line)
+    assert "fee" in scan and "inputs" not in scan and "relayed_by" not in scan
