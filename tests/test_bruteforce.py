@@ -322,6 +322,22 @@ def test_taint_through_long_chains_matches_recursion(spark):
     assert got == {t: pytest.approx(taint(t), rel=1e-12) for t in {1} | {c for c, _, _ in edges}}
 
 
+def test_taint_is_the_same_in_spans_of_time(spark):
+    from coinsleuth.operators import graph as G
+    # A made-up funding DAG of junctions. One transaction's time is not known, another's is before its funder's.
+    edges = [(t, p, 0.5) for t in range(3, 13) for p in (t - 1, t - 2)]
+    times = [(t, {6: None, 9: 2}.get(t, 10 * t)) for t in range(1, 13)]
+    e = spark.createDataFrame(edges, "tx_index long, prev_tx_index long, w double")
+    b = spark.createDataFrame([(1, 1.0), (7, 0.1)], "tx_index long, b double")
+    got = G.propagate_taint(e, b, times=spark.createDataFrame(times, "tx_index long, time long"), spans=3)
+
+    def taint(t):
+        return {1: 1.0, 7: 0.1}.get(t, 0.0) + sum(w * taint(p) for c, p, w in edges if c == t)
+
+    assert {r.tx_index: r.taint for r in got.collect()} == {
+        t: pytest.approx(taint(t), rel=1e-12) for t in range(1, 13) if t != 2}
+
+
 def test_taint_leaves_out_untainted_cycles(spark):
     from coinsleuth.operators import graph as G
     # Made-up links: 5 and 6 fund each other, which only damaged captures show.
